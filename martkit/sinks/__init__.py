@@ -35,11 +35,19 @@ def write_sorted(
     ).parquet(path)
 
 
+# With every field quoted, an empty string is written as "" and a null needs
+# its own token; \N is the usual one.
+CSV_NULL = "\\N"
+
+
 def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with a header and every field quoted, quotes escaped by
-    doubling; blanks are kept and an empty string stays distinct from null."""
+    doubling; blanks are kept, and null is written as the token ``\\N`` so
+    that an empty string stays distinct from null."""
     (
         df.write.mode(mode)
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", '""')
         .option("header", "true")
         .option("quoteAll", "true")
         .option("quote", '"')
@@ -55,6 +63,8 @@ def read_quoted_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read files written by ``write_quoted_csv`` with the given schema."""
     return (
         spark.read.schema(schema)
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", "")
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
