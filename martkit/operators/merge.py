@@ -65,21 +65,26 @@ def upsert_columns(
     key: Sequence[str],
     update: Sequence[str],
     order: Sequence[str],
+    last_order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into ``target`` (one row per key in the target).
 
     On a key conflict the ``update`` columns take the value of the batch row
-    last in ``order`` (a null value wins too); every other column keeps the
-    target's value, or for a new key the value of its first batch row.
-    Columns are those of ``target``.
+    last in ``last_order`` (default ``order``; a null value wins too); every
+    other column keeps the target's value, or for a new key the value of its
+    first batch row in ``order``. Columns are those of ``target``.
     """
     cols = [c for c in target.columns if c not in key]
     keep = [c for c in cols if c not in update]
     order = list(order)
-    t = target.select(*key, *cols, F.lit(0).alias(_BATCH), *[F.lit(None).alias(o) for o in order])
-    b = batch.select(*key, *cols, F.lit(1).alias(_BATCH), *order)
+    last_order = list(last_order or order)
+    extra = list(dict.fromkeys(order + last_order))
+    t = target.select(*key, *cols, F.lit(0).alias(_BATCH), *[F.lit(None).alias(o) for o in extra])
+    b = batch.select(*key, *cols, F.lit(1).alias(_BATCH), *extra)
     both = t.unionByName(b)
-    return first_and_last(both, key, [_BATCH, *order], keep, list(update)).select(*target.columns)
+    return first_and_last(
+        both, key, [_BATCH, *order], keep, list(update), last_order=[_BATCH, *last_order]
+    ).select(*target.columns)
 
 
 def insert_ignore(
