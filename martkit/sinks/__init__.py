@@ -19,9 +19,30 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
-    """Write Parquet in one directory per value of ``by``."""
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    by: Sequence[str],
+    mode: str = "overwrite",
+    spread_by: Sequence[str] = (),
+    tasks: int | None = None,
+) -> None:
+    """Write Parquet in one directory per value of ``by``.
+
+    By default rows are rebalanced on ``by``, and adaptive execution sizes
+    the tasks and splits a hot value over several of them. For layouts with
+    very many small directories, pass ``spread_by`` (columns that make rows
+    nearly unique): rows are then range-partitioned on ``by`` + ``spread_by``
+    into ``tasks`` tasks (default: the shuffle partition count), so each
+    directory is written by one task in one file, directories are spread
+    over all tasks, and a hot value still spans several tasks.
+    """
+    if spread_by:
+        n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = df.repartitionByRange(n, *by, *spread_by).sortWithinPartitions(*by)
+    else:
+        laid_out = df.hint("rebalance", *by)
+    laid_out.write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def write_sorted(
