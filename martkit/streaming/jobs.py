@@ -7,6 +7,8 @@ result equals a full batch rebuild over all files loaded.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,18 +146,20 @@ def stream_latest_user_level(
     """
     use_utc(spark)
     versions = BatchStore(spark, f"{state_dir}/users")
+    newest = {"id": None}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         p = _order_cols(with_uid(plays(batch)).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()))
         latest = p.groupBy("user_id").agg(F.max_by(F.struct("level"), F.struct(*LAST)).alias("_v"), F.max(F.struct(*LAST)).alias("_o"))
         latest = latest.select("user_id", F.col("_v.level").alias("level"), "_o")
-        prev = versions.latest_version(before=batch_id)
+        prev = versions.version_before(batch_id, newest)
         if prev is not None:
             both = prev.unionByName(latest)
             latest = both.groupBy("user_id").agg(F.max_by(F.struct("level", "_o"), F.col("_o")).alias("_m")).select(
                 "user_id", "_m.level", "_m._o"
             )
         versions.write(latest, batch_id)
+        newest["id"] = batch_id
 
     run_until_caught_up(read_log_stream(spark, landing_dir, files_per_batch), process, f"{state_dir}/checkpoint")
     table = versions.latest_version()
@@ -173,16 +177,30 @@ def with_uid(df: DataFrame) -> DataFrame:
 
 def _new_plays(spark: SparkSession, batch: DataFrame, keys_root: str, batch_id: int, cols: list[str]) -> DataFrame:
     """Plays of this batch not loaded by an earlier batch, one line per
-    play (earliest file); their keys are recorded for later batches."""
-    p = _earliest_copy(plays(batch), cols)
-    p = _with_event_day(p)
+    play (earliest file); their keys are recorded for later batches.
+
+    The result is persisted (the caller unpersists it): it feeds both the
+    key store and the caller's output. The anti join only reads the key
+    store's partitions of the days this batch touches."""
+    p = _with_event_day(_earliest_copy(plays(batch), cols))
     seen = read_partitioned(spark, keys_root, before=batch_id)
     if seen is not None:
+        days = p.select("event_day").distinct()
+        seen = seen.join(days, "event_day", "left_semi")
         p = p.join(seen.select("event_day", *EVENT_KEY), ["event_day", *EVENT_KEY], "left_anti")
+    p = p.persist()
     write_batch_partitions(p.select("event_day", *EVENT_KEY), keys_root, batch_id, ["event_day"])
     return p
 
 
+def _prepared(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a static input once per run into the state folder and read it
+    back, so every micro-batch joins the prepared table instead of
+    recomputing it."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_plays_to_lake(
     spark: SparkSession,
     landing_dir: str,
@@ -196,11 +214,20 @@ def stream_plays_to_lake(
     keys_root, fact_root = f"{state_dir}/play_keys", f"{state_dir}/songplays"
     cols = ["userId", "level", "song", "artist", "location", "userAgent", "log_file"]
 
+    titles = _prepared(
+        spark,
+        catalog.select("title", "artist_name", "song_id", "artist_id").where(
+            F.col("title").isNotNull() & F.col("artist_name").isNotNull()
+        ),
+        f"{state_dir}/catalog_run_{uuid.uuid4().hex}",
+    )
+
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        fresh = None
         try:
             fresh = _new_plays(spark, batch, keys_root, batch_id, cols)
-            m = fresh.join(catalog, (fresh["song"] == catalog["title"]) & (fresh["artist"] == catalog["artist_name"]))
+            m = fresh.join(titles, (fresh["song"] == titles["title"]) & (fresh["artist"] == titles["artist_name"]))
             start = from_epoch_millis("ts")
             fact = m.select(
                 start.alias("start_time"),
@@ -216,6 +243,8 @@ def stream_plays_to_lake(
             )
             write_batch_partitions(fact, fact_root, batch_id, ["year", "month"])
         finally:
+            if fresh is not None:
+                fresh.unpersist()
             batch.unpersist()
 
     run_until_caught_up(read_log_stream(spark, landing_dir, files_per_batch), process, f"{state_dir}/checkpoint")
@@ -252,17 +281,24 @@ def refresh_incremental(
     keys_root, fact_root = f"{state_dir}/play_keys", f"{state_dir}/songplays"
     users = BatchStore(spark, f"{state_dir}/users")
     cols = ["userId", "level", "song", "artist", "length", "location", "userAgent", "firstName", "lastName", "gender", "log_file"]
+    on = [("song", "title"), ("artist", "artist_name"), ("length", "duration")]
+    best = F.min(F.struct("song_id", "artist_id")).alias("_best")
+    matches = _prepared(
+        spark,
+        catalog.where(F.col("song_id").isNotNull())
+        .groupBy("title", "artist_name", "duration")
+        .agg(best)
+        .select("title", "artist_name", "duration", "_best.song_id", "_best.artist_id"),
+        f"{state_dir}/catalog_run_{uuid.uuid4().hex}",
+    )
+    latest = {"id": None}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        fresh = None
         try:
             fresh = _new_plays(spark, batch, keys_root, batch_id, cols)
-            matched = lookup_first(
-                fresh,
-                catalog,
-                [("song", "title"), ("artist", "artist_name"), ("length", "duration")],
-                ["song_id", "artist_id"],
-            )
+            matched = lookup_first(fresh, matches, on, ["song_id", "artist_id"])
             fact = matched.select(
                 F.xxhash64(*[F.col(c) for c in EVENT_KEY]).alias("songplay_id"),
                 from_epoch_millis("ts").alias("start_time"),
@@ -284,7 +320,7 @@ def refresh_incremental(
                 F.max_by(F.struct("level"), F.struct(*LAST)).alias("_l"),
                 F.max(F.struct(*LAST)).alias("_ol"),
             )
-            prev = users.latest_version(before=batch_id)
+            prev = users.version_before(batch_id, latest)
             if prev is not None:
                 both = prev.unionByName(summary)
                 summary = both.groupBy("user_id").agg(
@@ -294,7 +330,10 @@ def refresh_incremental(
                     F.max(F.col("_ol")).alias("_ol"),
                 )
             users.write(summary, batch_id)
+            latest["id"] = batch_id
         finally:
+            if fresh is not None:
+                fresh.unpersist()
             batch.unpersist()
 
     run_until_caught_up(read_log_stream(spark, landing_dir, files_per_batch), process, f"{state_dir}/checkpoint")

@@ -66,6 +66,14 @@ class BatchStore:
             df = df.where(F.col(BATCH) < before)
         return df
 
+    def version_before(self, batch_id: int, known: dict) -> DataFrame | None:
+        """The newest version written before ``batch_id``. ``known["id"]``
+        caches the id of the last version this process wrote, so only the
+        first batch of a run looks the newest version up in storage."""
+        if known.get("id") is not None and known["id"] < batch_id:
+            return self.spark.read.parquet(f"{self.root}/{BATCH}={known['id']}")
+        return self.latest_version(before=batch_id)
+
     def latest_version(self, before: int | None = None) -> DataFrame | None:
         """The output of the newest batch (before ``before``), without its id."""
         df = self.read(before)
@@ -80,9 +88,12 @@ class BatchStore:
 def write_batch_partitions(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str]) -> None:
     """Write one batch into a table partitioned by ``partition_by`` and
     then by batch id; only this batch's partitions are replaced, so a retry
-    replaces its own rows and leaves every other batch untouched."""
+    replaces its own rows and leaves every other batch untouched. Rows are
+    rebalanced on the partition columns first, so each partition gets few
+    files and a hot one is still split over several tasks."""
     (
         df.withColumn(BATCH, F.lit(batch_id))
+        .hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, BATCH)
