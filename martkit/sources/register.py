@@ -1,0 +1,97 @@
+"""Conversion of the arrivals register's statistical-package files
+(SAS7BDAT or XPORT) to Spark rows, one task per file.
+
+The file listing is read with Spark's ``binaryFile`` source with only the
+path and size selected, so no file content passes through the listing.
+Each file then goes to its own task, which streams it in chunks with
+pandas' reader and yields Arrow batches, so a file is never held in memory
+whole and the work spreads over as many tasks as there are files.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from martkit.sources.tables import ARRIVALS
+
+REGISTER_FILES = "*.{sas7bdat,SAS7BDAT,xpt,XPT}"
+IBM_ZERO_AS_READ = 16.0 ** -65
+
+
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def _conform(chunk, schema: T.StructType, path: str):
+    import pandas as pd
+
+    out = {}
+    for f in schema.fields:
+        if f.name == "source_file":
+            continue
+        if f.name not in chunk.columns:
+            out[f.name] = pd.Series([None] * len(chunk), dtype="object")
+        elif isinstance(f.dataType, T.DoubleType):
+            num = pd.to_numeric(chunk[f.name], errors="coerce").astype("float64")
+            # pandas decodes the transport format's all-zero number (a true
+            # zero) as 16**-65, the smallest magnitude the format can hold.
+            out[f.name] = num.mask(num.abs() <= IBM_ZERO_AS_READ, 0.0)
+        else:
+            col = chunk[f.name].astype("object")
+            col = col.map(lambda v: v.decode("utf-8", "replace") if isinstance(v, bytes) else v)
+            out[f.name] = col.where(col.notna() & (col != ""), None)
+    frame = pd.DataFrame(out, index=chunk.index)
+    frame["source_file"] = path
+    return frame
+
+
+def _read_files(batches, schema: T.StructType, chunk_rows: int, encoding: str | None):
+    import pandas as pd
+
+    for listing in batches:
+        for path in listing["path"]:
+            local = _local(path)
+            fmt = "xport" if local.lower().endswith(".xpt") else "sas7bdat"
+            reader = pd.read_sas(local, format=fmt, chunksize=chunk_rows, encoding=encoding)
+            with reader:
+                for chunk in reader:
+                    yield _conform(chunk, schema, path)
+
+
+def read_register_files(
+    spark: SparkSession,
+    source_dir: str,
+    schema: T.StructType = ARRIVALS,
+    chunk_rows: int = 100_000,
+    encoding: str | None = "utf-8",
+) -> DataFrame:
+    """Rows of every register file below ``source_dir``, typed by
+    ``schema``, with the path of each row's file in ``source_file``.
+
+    Blank text is read as null (the format has no other null for text).
+    Paths must be readable by pandas on the executors (local, mounted or
+    fsspec-backed file systems).
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", REGISTER_FILES)
+        .load(source_dir)
+        .select("path", "length")
+    )
+    n = max(listing.count(), 1)
+    one_per_task = listing.coalesce(1).repartition(n)
+    out_schema = T.StructType(list(schema.fields) + [T.StructField("source_file", T.StringType())])
+    return one_per_task.mapInPandas(
+        partial(_read_files, schema=schema, chunk_rows=chunk_rows, encoding=encoding), out_schema
+    )
+
+
+def convert_register_files(spark: SparkSession, source_dir: str, out_dir: str, **kwargs) -> DataFrame:
+    """Convert register files to a Parquet table at ``out_dir`` (one task
+    per file) and return the table read back."""
+    read_register_files(spark, source_dir, **kwargs).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
