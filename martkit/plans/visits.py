@@ -154,6 +154,20 @@ def fact_visits(arrivals: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def visit_keys(arrivals: DataFrame, cities: DataFrame) -> DataFrame:
+    """The (visitor_id, date, mode_code, state_code) columns of the visit
+    fact, distinct. Projecting before de-duplicating gives the same distinct
+    tuples as projecting the fact, without shuffling every column."""
+    rows = cleaned_raw(arrivals).select(
+        whole_number("cicid").alias("visitor_id"),
+        from_sas_date("arrdate").alias("date"),
+        whole_number("i94mode").alias("mode_code"),
+        "i94addr",
+    ).distinct()
+    conformed = conform_code(rows, "i94addr", clean_cities(cities), "state_code", UNKNOWN_STATE)
+    return conformed.select("visitor_id", "date", "mode_code", "state_code").distinct()
+
+
 def weekly_air_visitors(fact: DataFrame, visitors: DataFrame, dates: DataFrame, states: DataFrame) -> DataFrame:
     """Distinct air visitors per (visitor mode label, ISO week, state name).
 
@@ -510,7 +524,7 @@ def weekly_air_visitors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly air visitors over the visit fact and its dimensions."""
     arrivals, cities = _arrivals(spark, base_dir), _cities(spark, base_dir)
     return weekly_air_visitors(
-        fact_visits(arrivals, cities), dim_visitors(arrivals), dim_dates(arrivals), dim_states(cities)
+        visit_keys(arrivals, cities), dim_visitors(arrivals), dim_dates(arrivals), dim_states(cities)
     )
 
 
