@@ -72,6 +72,29 @@ def check_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFra
     return union_all(rows)
 
 
+def check_constraints(
+    df: DataFrame,
+    table: str,
+    key: Sequence[str],
+    required: Sequence[str] = (),
+    widths: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """A table's declared constraints in one pass: the key is unique (rows
+    minus distinct keys), required columns hold no null, and text columns
+    fit their byte widths. Every observed count must be 0."""
+    widths = dict(widths or {})
+    aggs = [
+        (F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(k) for k in key]))).alias("unique_key"),
+        *[F.count_if(F.col(c).isNull()).alias(f"required:{c}") for c in required],
+        *[F.count_if(F.octet_length(c) > n).alias(f"width:{c}") for c, n in widths.items()],
+    ]
+    stats = df.agg(*aggs)
+    return union_all(
+        [_report_row(stats.select(F.col(f"`{name}`").alias("observed")), name, table, 0, "==")
+         for name in stats.columns]
+    )
+
+
 def check_not_null(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
     """Count nulls of each listed column in one pass; each must be 0."""
     stats = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import file_date, from_epoch_millis, user_id
 from martkit.operators.joins import lookup_first
+from martkit.operators.merge import upsert_columns
 from martkit.plans.listening import EVENT_KEY, PLAY_ORDER, plays
 from martkit.session import use_utc
 from martkit.streaming.log_stream import (
@@ -25,6 +26,7 @@ from martkit.streaming.log_stream import (
     write_batch_partitions,
 )
 
+USERS_SCHEMA = "user_id int, first_name string, last_name string, gender string, level string"
 FIRST = ["ts", "sessionId", "itemInSession", "_file_first"]
 LAST = ["ts", "sessionId", "itemInSession", "_file_last"]
 
@@ -355,9 +357,43 @@ def refresh_incremental(
     return out
 
 
+# --- users rebuilt by applying one daily file at a time --------------------------------
+
+
+def replay_users_per_file(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+    """Apply the users upsert once per daily file, in arrival order, each
+    file's result written as a new table version before the next file is
+    read. A user not yet in the table is added from their first play in the
+    file; every user with plays in it then takes the level of their last
+    play in it. A file already applied is never read again, and a retried
+    file replaces its own version."""
+    use_utc(spark)
+    versions = BatchStore(spark, f"{state_dir}/users")
+    newest = {"id": None}
+    order = ["ts", "sessionId", "itemInSession"]
+
+    empty = spark.createDataFrame([], USERS_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        p = with_uid(plays(batch)).where(F.col("user_id").isNotNull()).withColumnsRenamed(
+            {"firstName": "first_name", "lastName": "last_name"}
+        )
+        prev = versions.version_before(batch_id, newest)
+        merged = upsert_columns(empty if prev is None else prev, p, ["user_id"], ["level"], order)
+        versions.write(merged, batch_id)
+        newest["id"] = batch_id
+
+    run_until_caught_up(read_log_stream(spark, landing_dir, files_per_batch=1), process, f"{state_dir}/checkpoint")
+    table = versions.latest_version()
+    if table is None:
+        return empty
+    return table.select("user_id", "first_name", "last_name", "gender", "level")
+
+
 __all__ = [
     "PLAY_ORDER",
     "refresh_incremental",
+    "replay_users_per_file",
     "stream_dedup_events",
     "stream_hourly_plays",
     "stream_latest_user_level",

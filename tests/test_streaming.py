@@ -107,3 +107,26 @@ def test_retried_batch_is_not_appended_twice(spark, tmp_path):
     write_batch_partitions(df, root, 0, ["year", "month"])
     write_batch_partitions(df.where(F.col("v") == "b"), root, 1, ["year", "month"])
     assert read_partitioned(spark, root).count() == 3
+
+
+def test_per_file_replay_equals_closed_form(spark, tmp_path):
+    from martkit.plans import users
+
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    # Day 3 carries a late play older than day 2's: replaying files in order lets it set the level.
+    for day, items, stamp in [(1, DAY1, 1), (2, DAY2, 2), (3, DAY3, 3)]:
+        _land(spark, landing, day, items, 1_700_000_000 + stamp)
+    replayed = jobs.replay_users_per_file(spark, landing, state)
+    closed = users.replay_daily_batches(spark.read.parquet(landing))
+    assert sorted(replayed.collect()) == sorted(closed.collect())
+    assert {r.user_id: r.level for r in replayed.collect()} == {1: "free", 2: "paid"}
+    again = jobs.replay_users_per_file(spark, landing, state)
+    assert sorted(again.collect()) == sorted(replayed.collect())
+
+
+def test_constraints_report(spark):
+    from martkit.operators.quality import check_constraints
+
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, "x" * 300)], "k int, s string")
+    got = {r.check: r.observed for r in check_constraints(df, "t", ["k"], ["s"], {"s": 256}).collect()}
+    assert got == {"unique_key": 1, "required:s": 1, "width:s": 1}
