@@ -556,6 +556,25 @@ def approx_play_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
+def top_artists_per_month(log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` artists with the most plays in each UTC month, from the
+    plays fact of exact catalog matches and the artists dimension.
+
+    Plays are counted per (month, artist) before ranking, and the rank limit
+    is applied inside each task before the shuffle.
+    """
+    fact = fact_plays_lookup(log, catalog).where(F.col("artist_id").isNotNull())
+    counts = fact.groupBy(F.trunc(F.to_date("start_time"), "month").alias("month"), "artist_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
+    )
+    w = Window.partitionBy("month").orderBy(F.desc("plays"), F.asc("artist_id"))
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    names = dim_artists(catalog).select("artist_id", F.col("name").alias("artist_name"))
+    return top.join(names, "artist_id", "left").select(
+        "month", F.col("rank").cast("int").alias("rank"), "artist_id", "artist_name", "plays", "listeners"
+    )
+
+
 # --- jobs over the raw tables -------------------------------------------------
 
 
@@ -646,5 +665,9 @@ def approx_daily_listeners_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_daily_listeners(_log(spark, base_dir))
 
 
+def top_artists_per_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return top_artists_per_month(*_inputs(spark, base_dir))
+
+
 def approx_play_length_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_play_length_quantiles(_log(spark, base_dir))

@@ -229,3 +229,23 @@ def replay_daily_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_level_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return user_level_history(read_table(spark, base_dir, "activity_log"))
+
+
+def level_changes_by_day(log: DataFrame) -> DataFrame:
+    """Plan changes per UTC day and direction (e.g. free to paid): how many
+    changes happened and how many listeners made them.
+
+    Built on the level history, so only each listener's compressed runs
+    (not their plays) are ordered per listener.
+    """
+    history = user_level_history(log)
+    w = Window.partitionBy("user_id").orderBy("valid_from")
+    changes = history.withColumn("from_level", F.lag("level").over(w)).where(F.col("from_level").isNotNull())
+    return changes.groupBy(
+        F.to_date("valid_from").alias("day"), "from_level", F.col("level").alias("to_level")
+    ).agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("user_id").alias("listeners"))
+
+
+def level_changes_by_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return level_changes_by_day(read_table(spark, base_dir, "activity_log"))

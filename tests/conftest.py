@@ -39,3 +39,8 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_root_dir() -> str:
+    return data_root()
