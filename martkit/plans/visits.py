@@ -35,7 +35,7 @@ from martkit.operators.quality import (
     value_text,
 )
 from martkit.session import new_run_dir, table_path, use_utc
-from martkit.sinks import write_parquet, write_partitioned
+from martkit.sinks import run_together, write_parquet, write_partitioned
 from martkit.sources import read_table
 from martkit.sources.tables import ARRIVAL_DOUBLE_FIELDS, ARRIVAL_FIELD_ORDER
 
@@ -391,10 +391,14 @@ def build_visit_mart(arrivals: DataFrame, cities: DataFrame, out_dir: str) -> di
     after all checks, if any fails). Returns the path of each table."""
     spark = arrivals.sparkSession
     paths = {name: f"{out_dir}/{name}" for name in VISIT_SCHEMAS}
-    write_partitioned(dim_visitors(arrivals), paths["visitors"], ["year", "month"])
-    write_parquet(dim_states(cities), paths["states"])
-    write_parquet(dim_dates(arrivals), paths["dates"])
-    write_partitioned(fact_visits(arrivals, cities), paths["visits"], ["state_code"])
+    run_together(
+        [
+            lambda: write_partitioned(fact_visits(arrivals, cities), paths["visits"], ["state_code"]),
+            lambda: write_partitioned(dim_visitors(arrivals), paths["visitors"], ["year", "month"]),
+            lambda: write_parquet(dim_states(cities), paths["states"]),
+            lambda: write_parquet(dim_dates(arrivals), paths["dates"]),
+        ]
+    )
 
     fact = spark.read.parquet(paths["visits"])
     source = cleaned_raw(arrivals).distinct()

@@ -8,12 +8,29 @@ several tasks and files instead of one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def run_together(steps: Sequence[Callable[[], object]], max_parallel: int = 4) -> list:
+    """Run independent write steps as concurrent Spark jobs and wait for all
+    of them; the first error is raised after every step has finished.
+
+    Independent tables of one build then share the cluster instead of
+    queueing behind each other, which matters when some are small.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(steps)))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+    return [f.result() for f in futures]
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write an unpartitioned Parquet table."""
     df.write.mode(mode).parquet(path)

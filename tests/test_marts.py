@@ -36,6 +36,15 @@ def test_builds_match_sql(spark, sf001, name, job, drop):
     assert_same(df.drop(*drop), reference_sql(name), sf001)
 
 
+def test_bucketed_table_layout(spark, sf0001):
+    before = {t.name for t in spark.catalog.listTables()}
+    df = marts.plays_bucketed_by_user_job(spark, sf0001, buckets=4)
+    (table,) = {t.name for t in spark.catalog.listTables()} - before
+    detail = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    assert detail["Num Buckets"] == "4" and "user_id" in detail["Bucket Columns"] and "start_time" in detail["Sort Columns"]
+    assert df.count() > 0
+
+
 def test_warehouse_keys_are_dense(spark, sf001):
     df = marts.play_mart_warehouse_build_job(spark, sf001)
     stats = df.agg(F.min("songplay_id"), F.max("songplay_id"), F.count(F.lit(1)), F.count_distinct("songplay_id")).first()
