@@ -103,11 +103,19 @@ def check_not_null(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
     )
 
 
+def count_rows(named: Mapping[str, DataFrame]) -> DataFrame:
+    """Row counts of several DataFrames as the columns of one row, in one
+    aggregation over their union."""
+    names = list(named)
+    marked = union_all(
+        [df.select(*[F.lit(1 if n == name else 0).alias(n) for n in names]) for name, df in named.items()]
+    )
+    return marked.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
+
+
 def check_counts_match(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row comparing source and target row counts."""
-    s = source.agg(F.count(F.lit(1)).alias("source_rows"))
-    t = target.agg(F.count(F.lit(1)).alias("target_rows"))
-    both = s.join(t, how="cross")  # one row on each side
+    both = count_rows({"source_rows": source, "target_rows": target})
     return both.withColumn("passed", F.col("source_rows") == F.col("target_rows"))
 
 

@@ -27,6 +27,7 @@ from martkit.operators.keys import sequence_key
 from martkit.operators.quality import (
     DataQualityError,
     check_keys,
+    count_rows,
     distinct_and_nulls,
     gate,
     profile,
@@ -401,8 +402,7 @@ def build_visit_mart(arrivals: DataFrame, cities: DataFrame, out_dir: str) -> di
     )
 
     fact = spark.read.parquet(paths["visits"])
-    source = cleaned_raw(arrivals).distinct()
-    counts = source.agg(F.count(F.lit(1)).alias("s")).join(fact.agg(F.count(F.lit(1)).alias("f")), how="cross")
+    counts = count_rows({"s": cleaned_raw(arrivals).distinct(), "f": fact})
     report = union_all(
         [
             counts.select(
@@ -537,8 +537,5 @@ def visit_counts_match_job(spark: SparkSession, base_dir: str) -> DataFrame:
     arrivals = _arrivals(spark, base_dir)
     fact = fact_visits(arrivals, _cities(spark, base_dir))
     c = cleaned_raw(arrivals)
-    src = c.agg(F.count(F.lit(1)).alias("source_rows"))
-    dist = c.distinct().agg(F.count(F.lit(1)).alias("distinct_source"))
-    n = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    one = src.join(dist, how="cross").join(n, how="cross")  # three one-row aggregates
+    one = count_rows({"source_rows": c, "distinct_source": c.distinct(), "fact_rows": fact})
     return one.withColumn("passed", F.col("fact_rows") == F.col("distinct_source"))
