@@ -20,7 +20,6 @@ from martkit.operators.joins import changed_rows, new_rows
 from martkit.operators.merge import first_and_last, insert_ignore, staged_merge, upsert_columns
 from martkit.plans.listening import (
     PLAY_ORDER,
-    first_and_last_play,
     one_line_per_event,
     plays,
     with_user_id,

@@ -2,8 +2,9 @@
 
 The file stream source remembers which files were read (in its checkpoint),
 so each run loads only new files, a stop loses nothing and a run with no new
-files does nothing. Every micro-batch writes its output under
-``batch_id=<id>`` with overwrite semantics, so a batch that is retried after
-a failure replaces its own output instead of adding to it. Results are read
-back as the latest or merged value per key over those batch outputs.
+files does nothing. Every micro-batch writes its output into its own attempt
+folder and then records which attempt counts; a batch retried after that
+record is skipped, an attempt that failed before it is ignored, and nothing
+is overwritten or deleted. Results are read back as the latest or merged
+value per key over the committed batch outputs.
 """

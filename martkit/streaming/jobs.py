@@ -15,16 +15,9 @@ from pyspark.sql import functions as F
 from martkit.functions import file_date, from_epoch_millis, user_id
 from martkit.operators.joins import lookup_first
 from martkit.operators.merge import upsert_columns
-from martkit.plans.listening import EVENT_KEY, PLAY_ORDER, plays
+from martkit.plans.listening import EVENT_KEY, plays
 from martkit.session import use_utc
-from martkit.streaming.log_stream import (
-    BATCH,
-    BatchStore,
-    read_log_stream,
-    read_partitioned,
-    run_until_caught_up,
-    write_batch_partitions,
-)
+from martkit.streaming.log_stream import BATCH, BatchStore, read_log_stream, run_until_caught_up
 
 USERS_SCHEMA = "user_id int, first_name string, last_name string, gender string, level string"
 FIRST = ["ts", "sessionId", "itemInSession", "_file_first"]
@@ -98,7 +91,7 @@ def stream_hourly_plays(spark: SparkSession, landing_dir: str, state_dir: str, f
     batches so far; the result is each hour's latest count.
     """
     use_utc(spark)
-    keys_root = f"{state_dir}/play_keys"
+    keys = BatchStore(spark, f"{state_dir}/play_keys")
     hours = BatchStore(spark, f"{state_dir}/hours")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -106,8 +99,8 @@ def stream_hourly_plays(spark: SparkSession, landing_dir: str, state_dir: str, f
         k = _with_event_day(
             p.select(*EVENT_KEY, F.when(F.col("userId") != "", F.col("userId")).alias("listener")).distinct()
         ).withColumn("hour", F.date_trunc("hour", from_epoch_millis("ts")))
-        write_batch_partitions(k, keys_root, batch_id, ["event_day"])
-        stored = read_partitioned(spark, keys_root).where(F.col(BATCH) <= batch_id)
+        keys.write(k, batch_id, ["event_day"])
+        stored = keys.read(before=batch_id + 1)
         touched = stored.where(F.col(BATCH) == batch_id).select("event_day", "hour").distinct()
         counts = (
             stored.join(touched, ["event_day", "hour"], "left_semi")
@@ -177,7 +170,7 @@ def with_uid(df: DataFrame) -> DataFrame:
 # --- plays appended to the lake fact ------------------------------------------------------
 
 
-def _new_plays(spark: SparkSession, batch: DataFrame, keys_root: str, batch_id: int, cols: list[str]) -> DataFrame:
+def _new_plays(spark: SparkSession, batch: DataFrame, keys: BatchStore, batch_id: int, cols: list[str]) -> DataFrame:
     """Plays of this batch not loaded by an earlier batch, one line per
     play (earliest file); their keys are recorded for later batches.
 
@@ -185,13 +178,13 @@ def _new_plays(spark: SparkSession, batch: DataFrame, keys_root: str, batch_id:
     key store and the caller's output. The anti join only reads the key
     store's partitions of the days this batch touches."""
     p = _with_event_day(_earliest_copy(plays(batch), cols))
-    seen = read_partitioned(spark, keys_root, before=batch_id)
+    seen = keys.read(before=batch_id)
     if seen is not None:
         days = p.select("event_day").distinct()
         seen = seen.join(days, "event_day", "left_semi")
         p = p.join(seen.select("event_day", *EVENT_KEY), ["event_day", *EVENT_KEY], "left_anti")
     p = p.persist()
-    write_batch_partitions(p.select("event_day", *EVENT_KEY), keys_root, batch_id, ["event_day"])
+    keys.write(p.select("event_day", *EVENT_KEY), batch_id, ["event_day"])
     return p
 
 
@@ -213,7 +206,7 @@ def stream_plays_to_lake(
     """Append catalog-matched plays to the lake fact, partitioned by year
     and month, exactly once per play; returns the fact."""
     use_utc(spark)
-    keys_root, fact_root = f"{state_dir}/play_keys", f"{state_dir}/songplays"
+    keys, facts = BatchStore(spark, f"{state_dir}/play_keys"), BatchStore(spark, f"{state_dir}/songplays")
     cols = ["userId", "level", "song", "artist", "location", "userAgent", "log_file"]
 
     titles = _prepared(
@@ -228,7 +221,7 @@ def stream_plays_to_lake(
         batch = batch.persist()
         fresh = None
         try:
-            fresh = _new_plays(spark, batch, keys_root, batch_id, cols)
+            fresh = _new_plays(spark, batch, keys, batch_id, cols)
             m = fresh.join(titles, (fresh["song"] == titles["title"]) & (fresh["artist"] == titles["artist_name"]))
             start = from_epoch_millis("ts")
             fact = m.select(
@@ -243,14 +236,14 @@ def stream_plays_to_lake(
                 F.year(start).alias("year"),
                 F.month(start).alias("month"),
             )
-            write_batch_partitions(fact, fact_root, batch_id, ["year", "month"])
+            facts.write(fact, batch_id, ["year", "month"])
         finally:
             if fresh is not None:
                 fresh.unpersist()
             batch.unpersist()
 
     run_until_caught_up(read_log_stream(spark, landing_dir, files_per_batch), process, f"{state_dir}/checkpoint")
-    fact = read_partitioned(spark, fact_root)
+    fact = facts.read()
     cols_out = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent", "year", "month"]
     if fact is None:
         return spark.createDataFrame(
@@ -280,7 +273,7 @@ def refresh_incremental(
     files arrive in. Returns the fact and the users table.
     """
     use_utc(spark)
-    keys_root, fact_root = f"{state_dir}/play_keys", f"{state_dir}/songplays"
+    keys, facts = BatchStore(spark, f"{state_dir}/play_keys"), BatchStore(spark, f"{state_dir}/songplays")
     users = BatchStore(spark, f"{state_dir}/users")
     cols = ["userId", "level", "song", "artist", "length", "location", "userAgent", "firstName", "lastName", "gender", "log_file"]
     on = [("song", "title"), ("artist", "artist_name"), ("length", "duration")]
@@ -299,7 +292,7 @@ def refresh_incremental(
         batch = batch.persist()
         fresh = None
         try:
-            fresh = _new_plays(spark, batch, keys_root, batch_id, cols)
+            fresh = _new_plays(spark, batch, keys, batch_id, cols)
             matched = lookup_first(fresh, matches, on, ["song_id", "artist_id"])
             fact = matched.select(
                 F.xxhash64(*[F.col(c) for c in EVENT_KEY]).alias("songplay_id"),
@@ -313,7 +306,7 @@ def refresh_incremental(
                 F.col("userAgent").alias("user_agent"),
                 F.year(from_epoch_millis("ts")).alias("year"),
             )
-            write_batch_partitions(fact, fact_root, batch_id, ["year"])
+            facts.write(fact, batch_id, ["year"])
 
             p = _order_cols(with_uid(plays(batch)).where(F.col("user_id").isNotNull()))
             summary = p.groupBy("user_id").agg(
@@ -339,7 +332,7 @@ def refresh_incremental(
             batch.unpersist()
 
     run_until_caught_up(read_log_stream(spark, landing_dir, files_per_batch), process, f"{state_dir}/checkpoint")
-    fact = read_partitioned(spark, fact_root)
+    fact = facts.read()
     table = users.latest_version()
     out = {}
     if fact is not None:
@@ -391,7 +384,6 @@ def replay_users_per_file(spark: SparkSession, landing_dir: str, state_dir: str)
 
 
 __all__ = [
-    "PLAY_ORDER",
     "refresh_incremental",
     "replay_users_per_file",
     "stream_dedup_events",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from martkit.sources.tables import ACTIVITY_LOG
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def read_log_stream(
@@ -42,70 +44,79 @@ def run_until_caught_up(
 
 
 class BatchStore:
-    """Outputs of micro-batches under ``<root>/batch_id=<id>/``."""
+    """Outputs of micro-batches, written exactly once per batch.
+
+    Each attempt at a batch writes to its own folder
+    ``data/batch_id=<id>/attempt=<attempt>/``; a one-row commit record
+    ``commits/batch_id=<id>`` then names the attempt that counts. A batch
+    retried after its commit is skipped; an attempt that failed before
+    committing is ignored by readers. Nothing is ever deleted or
+    overwritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.data = f"{root}/data"
+        self.commits = f"{root}/commits"
+
+    def _read(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
+    def committed(self, batch_id: int) -> bool:
+        return self._read(f"{self.commits}/{BATCH}={batch_id}") is not None
 
     def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-        """Write one batch's output, replacing any earlier attempt of it."""
-        writer = df.write.mode("overwrite")
+        """Write one batch's output unless that batch is already committed."""
+        if self.committed(batch_id):
+            return
+        attempt = "a" + uuid.uuid4().hex
+        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists") if partition_by else df.write.mode(
+            "errorifexists"
+        )
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{BATCH}={batch_id}")
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """All batch outputs (optionally of batches before ``before``), with
-        their ``batch_id``; None when nothing has been written yet."""
+        writer.parquet(f"{self.data}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+        record = self.spark.createDataFrame([(attempt,)], f"{ATTEMPT} string")
         try:
-            df = self.spark.read.parquet(self.root)
+            record.write.mode("errorifexists").parquet(f"{self.commits}/{BATCH}={batch_id}")
         except AnalysisException:
+            pass  # another attempt committed this batch first; this one is ignored
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The committed outputs of all batches (optionally of batches before
+        ``before``), with their ``batch_id``; None when nothing is committed."""
+        data, commits = self._read(self.data), self._read(self.commits)
+        if data is None or commits is None:
             return None
         if before is not None:
-            df = df.where(F.col(BATCH) < before)
-        return df
+            data, commits = data.where(F.col(BATCH) < before), commits.where(F.col(BATCH) < before)
+        return data.join(commits, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
-    def version_before(self, batch_id: int, known: dict) -> DataFrame | None:
-        """The newest version written before ``batch_id``. ``known["id"]``
-        caches the id of the last version this process wrote, so only the
-        first batch of a run looks the newest version up in storage."""
-        if known.get("id") is not None and known["id"] < batch_id:
-            return self.spark.read.parquet(f"{self.root}/{BATCH}={known['id']}")
-        return self.latest_version(before=batch_id)
-
-    def latest_version(self, before: int | None = None) -> DataFrame | None:
-        """The output of the newest batch (before ``before``), without its id."""
-        df = self.read(before)
-        if df is None:
+    def newest_batch(self, before: int | None = None) -> int | None:
+        commits = self._read(self.commits)
+        if commits is None:
             return None
-        newest = df.agg(F.max(BATCH)).first()[0]
-        if newest is None:
-            return None
-        return df.where(F.col(BATCH) == newest).drop(BATCH)
-
-
-def write_batch_partitions(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str]) -> None:
-    """Write one batch into a table partitioned by ``partition_by`` and
-    then by batch id; only this batch's partitions are replaced, so a retry
-    replaces its own rows and leaves every other batch untouched. Rows are
-    rebalanced on the partition columns first, so each partition gets few
-    files and a hot one is still split over several tasks."""
-    (
-        df.withColumn(BATCH, F.lit(batch_id))
-        .hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, BATCH)
-        .parquet(root)
-    )
+        if before is not None:
+            commits = commits.where(F.col(BATCH) < before)
+        return commits.agg(F.max(BATCH)).first()[0]
 
+    def version(self, batch_id: int) -> DataFrame:
+        """The committed output of one batch, without its id."""
+        return self.read().where(F.col(BATCH) == batch_id).drop(BATCH)
 
-def read_partitioned(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(root)
-    except AnalysisException:
-        return None
-    if before is not None:
-        df = df.where(F.col(BATCH) < before)
-    return df
+    def version_before(self, batch_id: int, known: dict) -> DataFrame | None:
+        """The newest version committed before ``batch_id``. ``known["id"]``
+        caches the id of the last version this process wrote, so only the
+        first batch of a run looks the newest version up in storage."""
+        newest = known.get("id")
+        if newest is None or newest >= batch_id:
+            newest = self.newest_batch(before=batch_id)
+        return None if newest is None else self.version(newest)
+
+    def latest_version(self) -> DataFrame | None:
+        """The output of the newest committed batch, without its id."""
+        newest = self.newest_batch()
+        return None if newest is None else self.version(newest)

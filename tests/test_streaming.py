@@ -99,14 +99,18 @@ def test_incremental_refresh_equals_full_rebuild_and_ids_are_stable(spark, tmp_p
 
 
 def test_retried_batch_is_not_appended_twice(spark, tmp_path):
-    from martkit.streaming.log_stream import read_partitioned, write_batch_partitions
+    from martkit.streaming.log_stream import BatchStore
 
-    root = str(tmp_path / "fact")
+    store = BatchStore(spark, str(tmp_path / "fact"))
     df = spark.createDataFrame([(2025, 1, "a"), (2025, 2, "b")], "year int, month int, v string")
-    write_batch_partitions(df, root, 0, ["year", "month"])
-    write_batch_partitions(df, root, 0, ["year", "month"])
-    write_batch_partitions(df.where(F.col("v") == "b"), root, 1, ["year", "month"])
-    assert read_partitioned(spark, root).count() == 3
+    store.write(df, 0, ["year", "month"])
+    store.write(df, 0, ["year", "month"])  # a retry of a committed batch
+    # An attempt that failed before committing leaves files the store ignores.
+    df.write.partitionBy("year", "month").parquet(str(tmp_path / "fact" / "data" / "batch_id=1" / "attempt=aorphan"))
+    store.write(df.where(F.col("v") == "b"), 1, ["year", "month"])
+    back = store.read()
+    assert back.count() == 3 and sorted(back.columns) == ["batch_id", "month", "v", "year"]
+    assert store.latest_version().count() == 1
 
 
 def test_per_file_replay_equals_closed_form(spark, tmp_path):
