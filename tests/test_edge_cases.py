@@ -14,12 +14,14 @@ from martkit.sources.tables import ACTIVITY_LOG, EVENT_CSV_ROWS, SONG_CATALOG
 
 
 def _log(spark, rows):
+    # Made-up log lines for the test.
     base = {f.name: None for f in ACTIVITY_LOG.fields}
     base.update(page="NextSong", auth="Logged In", level="free", log_file="log_data/2025/01/2025-01-01-events.json")
     return spark.createDataFrame([Row(**dict(base, **r)) for r in rows], ACTIVITY_LOG)
 
 
 def _catalog(spark, rows):
+    # Made-up catalog records for the test.
     base = {f.name: None for f in SONG_CATALOG.fields}
     base.update(num_songs=1, artist_location="", year=0, source_file="song_data/A/a.json")
     return spark.createDataFrame([Row(**dict(base, **r)) for r in rows], SONG_CATALOG)

@@ -31,6 +31,7 @@ def test_odd_rows(spark, odd, name):
 
 
 def _csv_rows(spark, rows):
+    # Made-up CSV export rows for the test.
     base = {c: "" for c in EVENT_CSV_ROWS.fieldNames()}
     data = []
     for i, r in enumerate(rows):

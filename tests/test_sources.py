@@ -12,6 +12,7 @@ from martkit.sources.tables import SONG_CATALOG
 
 
 def _write(path, text):
+    """Write a made-up input file for a test."""
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(text)

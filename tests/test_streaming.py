@@ -32,6 +32,7 @@ def _land(spark, landing, day, items, stamp):
 
 
 def _catalog(spark):
+    # A made-up one-record catalog for the test.
     return spark.createDataFrame(
         [Row(song_id="S1", num_songs=1, artist_id="AR", artist_latitude=None, artist_longitude=None,
              artist_location="", artist_name="A", title="T1", duration=100.0, year=2000, source_file="s/1.json")],

@@ -30,6 +30,7 @@ def test_odd_rows(spark, odd, name):
 
 
 def _log(spark, rows):
+    # Made-up log lines for the test.
     base = {f.name: None for f in ACTIVITY_LOG.fields}
     base.update(page="NextSong", auth="Logged In", method="PUT", status=200)
     return spark.createDataFrame([Row(**dict(base, **r)) for r in rows], ACTIVITY_LOG)
