@@ -77,4 +77,4 @@ def test_check_sql_reports_every_failure(spark, sf001):
     with pytest.raises(DataQualityError) as err:
         marts.check_sql_expectations_job(spark, sf001, checks)
     assert err.value.failed == ["bad_one", "bad_two"]
-    assert marts.check_sql_expectations_job(spark, sf001).count() == len(marts.DEFAULT_CHECKS)
+    assert_same(marts.check_sql_expectations_job(spark, sf001), reference_sql("check_sql_expectations"), sf001)
