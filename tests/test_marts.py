@@ -57,7 +57,9 @@ def test_upsert_build_odd(spark, odd):
 
 
 def test_quality_gate_reports_all_then_fails_once(spark, sf001):
-    rows = marts.play_mart_quality_report_job(spark, sf001).collect()
+    report = marts.play_mart_quality_report_job(spark, sf001)
+    assert_same(report, reference_sql("play_mart_quality_gate"), sf001)
+    rows = report.collect()
     assert len(rows) == 15
     failed = sorted(f"{r.check}:{r.table_name}" for r in rows if not r.passed)
     # Two plays of one session may share a millisecond, so (start_time, session_id) repeats.
