@@ -23,8 +23,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     small reference tables it is meant for; a larger side is returned as is
     and joined by shuffle.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most
+    ``max_rows + 1`` of them)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def _pairs_condition(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]]) -> Column:

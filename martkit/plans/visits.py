@@ -22,7 +22,7 @@ from martkit.functions import (
     visa_label,
     whole_number,
 )
-from martkit.operators.joins import bounded_broadcast, conform_code
+from martkit.operators.joins import bounded_broadcast, conform_code, fits_broadcast
 from martkit.operators.keys import sequence_key
 from martkit.operators.quality import (
     DataQualityError,
@@ -188,11 +188,14 @@ def weekly_air_visitors(fact: DataFrame, visitors: DataFrame, dates: DataFrame,
 # --- reports ----------------------------------------------------------------
 
 
-def _labels(codes: DataFrame, code_list: str, out: str) -> DataFrame:
+def _labels(codes: DataFrame, code_list: str, out: str, checked: bool = False) -> DataFrame:
+    """One code list as (code, trimmed label), broadcast behind a size
+    check; ``checked`` says the whole code table already passed it, so a
+    slice of it needs no second check."""
     lst = codes.where(F.col("code_list") == code_list).select(
         F.col("code").alias(f"_{out}_code"), trim_blanks("label").alias(out)
     )
-    return bounded_broadcast(lst)
+    return F.broadcast(lst) if checked else bounded_broadcast(lst)
 
 
 def decode_arrival_codes(arrivals: DataFrame, codes: DataFrame) -> DataFrame:
@@ -207,8 +210,9 @@ def decode_arrival_codes(arrivals: DataFrame, codes: DataFrame) -> DataFrame:
         ("visa", "visa", integer_text("i94visa")),
     ]
     out = arrivals.select("cicid", *[expr.alias(f"_{name}_key") for name, _, expr in lookups])
+    small = fits_broadcast(codes)
     for name, code_list, _ in lookups:
-        lst = _labels(codes, code_list, name)
+        lst = _labels(codes, code_list, name, checked=small)
         out = out.join(lst, out[f"_{name}_key"] == lst[f"_{name}_code"], "left")
     return out.select("cicid", *[name for name, _, _ in lookups])
 
