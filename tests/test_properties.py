@@ -69,3 +69,17 @@ def test_lookup_never_fans_out(spark, events, catalog):
     for r in out:
         matches = sorted(s for s, t, d in catalog if t == r.song and d == r.length)
         assert r.song_id == (matches[0] if matches else None)
+
+
+@SETTINGS
+@given(texts=st.lists(st.text(min_size=0, max_size=40), min_size=1, max_size=8), width=st.integers(min_value=0, max_value=30))
+def test_byte_width_cut_keeps_the_longest_whole_prefix(spark, texts, width):
+    from martkit.functions import utf8_prefix
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = {r.i: r.c for r in df.select("i", utf8_prefix("s", width).alias("c")).collect()}
+    for i, t in enumerate(texts):
+        want = t
+        while len(want.encode("utf-8")) > width:
+            want = want[:-1]
+        assert got[i] == want
