@@ -102,3 +102,11 @@ def test_quality_reports_every_failure(spark):
     assert sorted(err.value.failed) == ["duplicate_key:b", "not_empty:a", "null_key:b"]
     counts = check_counts_match(full, full.where(F.col("k").isNotNull())).first()
     assert (counts.source_rows, counts.target_rows, counts.passed) == (3, 2, False)
+
+
+def test_not_null_checks_every_column_in_one_pass(spark):
+    from martkit.operators.quality import check_not_null
+
+    df = spark.createDataFrame([(1, None), (None, None), (3, "s")], "user_id int, song_id string")
+    got = {r.check: (r.observed, r.passed) for r in check_not_null(df, ["user_id", "song_id"], "plays").collect()}
+    assert got == {"not_null:user_id": (1, False), "not_null:song_id": (2, False)}
