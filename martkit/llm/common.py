@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +68,22 @@ def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     from pyspark.sql.types import _parse_datatype_string
 
     return to_arrow_schema(_parse_datatype_string(schema))
+
+
+def ship(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Send ``value``, of bounded size, to every worker; the result returns it there."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(sent.value)
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of the highest ``n``: all above the lowest power of two that at
+    most ``most`` rows reach. Few enough to send to every worker."""
+    levels = counts.groupBy(F.floor(F.log2("n")).alias("level")).count().orderBy(F.desc("level")).collect()
+    least, rows = float(1 << 62), 0
+    for row in levels:
+        rows += row["count"]
+        if rows > most:
+            break
+        least = float(2**row.level)
+    return counts.where(F.col("n") >= least)

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import language, packing, pii, rules, simhash
+from martkit.llm import bpe, language, packing, pii, quality, rules, scoring, search, sharding, simhash
 from martkit.llm.common import id_remainder, read
 
 #: Labelled characters per language that an automaton is built from.
@@ -58,3 +58,37 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     tokenizer = tokenizer_file("word_bpe_49k.json").read_text()
     return packing.pack(packing.pieces(docs, tokenizer))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh is held out from learning."""
+    docs = read(spark, base_dir, "documents")
+    held_out = id_remainder("doc_id", 7) == 2
+    scored = scoring.score_texts(docs, ~held_out, tokenizer_file("word_bpe_49k.json").read_text())
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return search.top_inner_products(read(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def document_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned quality of every document; a fifth is held out from learning."""
+    docs = read(spark, base_dir, "documents")
+    held_out = id_remainder("doc_id", 5) == 0
+    labels = read(spark, base_dir, "labels").select("doc_id", "quality").dropDuplicates(["doc_id"])
+    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
+    scored = quality.score_quality(docs, quality.learn_from(labelled, "quality"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text they decode to."""
+    return bpe.encode_texts(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken").read_text())
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes."""
+    placed = sharding.shard_documents(read(spark, base_dir, "documents"), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
