@@ -27,7 +27,7 @@ REMEMBERED_WORDS = 500_000
 #: Pieces packed together. A group leaves at most a bin or two underfull.
 GROUP = 30_000
 #: Underfull bins that the local search looks at, and its passes over them.
-OPEN_BINS, PASSES = 400, 20
+OPEN_BINS, PASSES = 200, 10
 
 
 class WordIds:
@@ -36,28 +36,34 @@ class WordIds:
     Holds for tokenizers that drop white space and never join what it separates.
     A word with punctuation after it costs no tokenising of its own."""
 
-    PLAIN = re.compile(r"([^\W\d_]+)([.,!?;:|]*)\Z")
+    PLAIN = re.compile(r"([^\W\d_]+)([.,!?;:|*#$%&]*)\Z")
+    RUN = re.compile(r"(?:[^\W\d_]+|[^\w\s'\u0080-\U0010FFFF]+)\Z")
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
     def _encode(self, parts: list[str]) -> None:
-        """Several parts at once; white space keeps them apart, offsets tell them apart."""
+        """Several parts at once, kept apart by white space. Nearly all are one run
+        of letters or marks, which ends with its first token that ends a run."""
         for at in range(0, len(parts), 512):
             some = parts[at : at + 512]
-            encoded = self.tokenizer.encode("\n".join(some), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4")
-            starts = np.array([a for a, _ in encoded.offsets], np.int64)
-            ends = np.cumsum([len(p) + 1 for p in some])
-            cuts = np.searchsorted(starts, ends)
-            before = 0
-            for part, cut in zip(some, cuts.tolist()):
-                self.parts[part] = ids[before:cut].tobytes()
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(self.last[ids]) + 1
+            if len(cuts) != len(some) or not all(map(self.RUN.match, some)):
+                encoded = self.tokenizer.encode("\n".join(some), add_special_tokens=False)
+                starts = np.array([a for a, _ in encoded.offsets], np.int64)
+                cuts = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in some]))
+            data, before = ids.tobytes(), 0
+            for part, cut in zip(some, (4 * cuts).tolist()):
+                self.parts[part] = data[before:cut]
                 before = cut
 
     def __call__(self, words: list[list[bytes]]) -> list[bytes]:
@@ -68,7 +74,10 @@ class WordIds:
         for word in new:
             plain = self.PLAIN.match(text := word.decode())
             split[word] = (plain[1].lower() if plain[1].isascii() else plain[1], plain[2]) if plain else (text, "")
-        self._encode(list({p for parts in split.values() for p in parts}.difference(self.parts)))
+        wanted = {p for parts in split.values() for p in parts}.difference(self.parts)
+        runs = set(filter(self.RUN.match, wanted))
+        self._encode(list(runs))
+        self._encode(list(wanted - runs))
         self.known.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in split.items())
         known = self.known
         return [b"".join([known[w] for w in text]) for text in words]
