@@ -21,9 +21,9 @@ OTHER = "other"
 
 # Characters counted as blank: space, tab and line breaks.
 BLANK_PATTERN = r"^[ \t\n\r]*$"
-DIGITS_PATTERN = r"^[0-9]+$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DIGITS_PATTERN = r"^[0-9]+\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _c(c: Column | str) -> Column:

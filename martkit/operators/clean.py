@@ -11,17 +11,6 @@ from pyspark.sql import types as T
 from martkit.functions import blank_to_null, utf8_prefix
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; names missing from ``df`` are ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present)
-
-
-def drop_null_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop rows where any listed column is null."""
-    return df.dropna(how="any", subset=list(cols))
-
-
 def drop_empty(df: DataFrame, col: str) -> DataFrame:
     """Drop rows whose ``col`` is null or the empty string; blank-only text
     is kept."""
@@ -55,11 +44,3 @@ def truncate_columns(
 def stage_text(df: DataFrame, width: int = 256) -> DataFrame:
     """Warehouse staging of text: cut to ``width`` bytes, then blanks to null."""
     return blanks_to_null(truncate_columns(df, default=width))
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
-    """Cast columns to new types; values that do not convert become null
-    unless ``strict``, in which case they raise."""
-    return df.withColumns(
-        {c: (F.col(c).cast(t) if strict else F.col(c).try_cast(t)) for c, t in types.items()}
-    )

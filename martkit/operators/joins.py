@@ -1,8 +1,7 @@
 """Join patterns of the builds.
 
-Broadcasts are only used behind a size check (``bounded_broadcast``); any
-larger side falls back to a shuffle join, where adaptive execution splits
-skewed keys.
+No side is marked for broadcast: adaptive execution broadcasts a side whose
+measured size allows it, and otherwise splits skewed keys.
 """
 
 from __future__ import annotations
@@ -12,24 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the
-    small reference tables it is meant for; a larger side is returned as is
-    and joined by shuffle.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most
-    ``max_rows + 1`` of them)."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def _pairs_condition(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]]) -> Column:
@@ -92,7 +73,7 @@ def conform_code(
     gives exactly one row out however often a code repeats there.
     """
     codes = valid.select(F.col(valid_col).alias("_code")).where(F.col("_code").isNotNull()).distinct()
-    codes = bounded_broadcast(codes.withColumn("_known", F.lit(True)))
+    codes = codes.withColumn("_known", F.lit(True))
     joined = df.join(codes, df[col] == codes["_code"], "left")
     return joined.withColumn(
         out, F.when(F.col("_known"), F.col(col)).otherwise(F.lit(default))

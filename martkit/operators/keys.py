@@ -40,8 +40,3 @@ def sequence_key(
         .withColumn(out, (F.col("_offset") + F.col("_within")).cast("long"))
         .drop("_bucket", "_within", "_offset")
     )
-
-
-def row_key(*cols: str) -> "F.Column":
-    """A deterministic 64-bit key of a row's identifying columns."""
-    return F.xxhash64(*[F.col(c) for c in cols])

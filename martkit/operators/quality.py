@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 class DataQualityError(AssertionError):
     """Raised after a report is complete when one or more checks failed."""
 
-    def __init__(self, failed: Sequence[str]):
+    def __init__(self, failed: Sequence[str], details: str = ""):
         self.failed = list(failed)
-        super().__init__("data-quality checks failed: " + "; ".join(self.failed))
+        super().__init__("data-quality checks failed: " + "; ".join(self.failed) + details)
 
 
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
@@ -153,20 +153,6 @@ def gate(report: DataFrame, name_cols: Sequence[str]) -> list:
     return rows
 
 
-def duplicate_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key is shared with another row (null keys compare equal)."""
-    dup_keys = df.groupBy(*key).count().where(F.col("count") > 1).drop("count")
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(dup_keys[k]) for k in key])
-    return df.join(dup_keys, cond, "left_semi")
-
-
-def check_schema(df: DataFrame, expected: Mapping[str, str]) -> list[tuple[str, str, bool, str | None]]:
-    """Compare a DataFrame's columns with expected type names: one tuple of
-    (column, expected type, present, actual type) per expected column."""
-    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    return [(c, t, c in actual, actual.get(c)) for c, t in expected.items()]
-
-
 def unpivot_stats(stats: DataFrame, names: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Turn a one-row aggregate with columns ``<name>__<field>`` into one row
     per name with one column per field."""
@@ -193,11 +179,6 @@ def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return unpivot_stats(df.agg(*aggs), cols, ["non_null", "mean", "stddev", "min", "max"])
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Frequency of each value, largest first, ties by value."""
-    return df.groupBy(col).count().orderBy(F.desc("count"), F.asc(col))
-
-
 def value_text(df: DataFrame, col: str) -> Column:
     """A column's values as comparable text: doubles normalised so that
     -0.0 and 0.0 are one value."""

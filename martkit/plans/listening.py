@@ -31,7 +31,8 @@ from martkit.operators.joins import lookup_first, match_inner, match_left
 from martkit.operators.keys import sequence_key
 from martkit.operators.merge import first_and_last, first_by
 from martkit.operators.quality import union_all, unpivot_stats
-from martkit.session import use_utc
+from martkit.session import new_run_dir, use_utc
+from martkit.sinks import write_parquet
 from martkit.sources import read_table
 
 PLAY_PAGE = "NextSong"
@@ -222,7 +223,9 @@ def fact_plays_lookup(log: DataFrame, catalog: DataFrame) -> DataFrame:
     so the left join cannot fan out; adaptive execution broadcasts that side
     when its measured size allows, and otherwise splits hot songs.
     """
-    p = one_line_per_event(plays(log))
+    needed = [*EVENT_KEY, "log_file", "userId", "level", "location", "userAgent", "song", "artist", "length"]
+    lines = plays(log)
+    p = one_line_per_event(lines.select(*[c for c in needed if c in lines.columns]))
     matched = lookup_first(
         p,
         catalog,
@@ -232,11 +235,6 @@ def fact_plays_lookup(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return _fact_select(matched, from_epoch_millis("ts"), F.monotonically_increasing_id())
 
 
-def play_id(*cols: str) -> Column:
-    """A 64-bit id that depends only on the play's identifying columns."""
-    return F.xxhash64(*[F.col(c) for c in cols])
-
-
 def fact_plays_distinct(staged_events: DataFrame, staged_catalog: DataFrame) -> DataFrame:
     """Warehouse fact: every event (any page) inner-joined to each catalog
     record with equal title and artist name, times truncated to the second,
@@ -497,11 +495,11 @@ def text_width_violations(tables: dict[str, DataFrame], width: int = WIDTH) -> D
     return union_all(parts)
 
 
-def log_event_audit(log: DataFrame) -> DataFrame:
-    """Log lines that break a rule, each with the first rule it breaks:
-    missing_ts, bad_user_id, incomplete_play, bad_level, late."""
+def audit_reason() -> Column:
+    """The first rule that a log line breaks: missing_ts, bad_user_id,
+    incomplete_play, bad_level, late; null for a good line."""
     uid = F.col("userId")
-    valid_uid = F.coalesce(uid.rlike(r"^[0-9]{1,10}$"), F.lit(False)) & (
+    valid_uid = F.coalesce(uid.rlike(r"^[0-9]{1,10}\z"), F.lit(False)) & (
         uid.try_cast("long") <= F.lit(2147483647)
     )
     logged_in = F.coalesce(F.col("auth") == "Logged In", F.lit(False))
@@ -514,20 +512,24 @@ def log_event_audit(log: DataFrame) -> DataFrame:
     )
     good_level = F.coalesce(F.col("level").isin("free", "paid"), F.lit(False))
     late = F.coalesce(file_date("log_file") > utc_day(), F.lit(False))
-    reason = (
+    return (
         F.when(F.col("ts").isNull(), "missing_ts")
         .when(logged_in & ~F.coalesce(valid_uid, F.lit(False)), "bad_user_id")
         .when(is_play & incomplete, "incomplete_play")
         .when(~good_level, "bad_level")
         .when(late, "late")
     )
+
+
+def log_event_audit(log: DataFrame) -> DataFrame:
+    """Log lines that break a rule, each with the first rule it breaks."""
     return (
         log.select(
             "log_file",
             F.col("sessionId").alias("session_id"),
             F.col("itemInSession").alias("item_in_session"),
             "ts",
-            reason.alias("reason"),
+            audit_reason().alias("reason"),
         ).where(F.col("reason").isNotNull())
     )
 
@@ -658,7 +660,11 @@ def text_width_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def staged_log_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staged_log_events(_log(spark, base_dir))
+    """Write the staging table anew and return it read back."""
+    path = f"{new_run_dir(spark, 'staged_log_events')}/staging_events"
+    staged = staged_log_events(_log(spark, base_dir))
+    write_parquet(staged, path)
+    return spark.read.schema(staged.schema).parquet(path)
 
 
 def approx_daily_listeners_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from martkit.functions import (
     visa_label,
     whole_number,
 )
-from martkit.operators.joins import bounded_broadcast, conform_code, fits_broadcast
+from martkit.operators.joins import conform_code
 from martkit.operators.keys import sequence_key
 from martkit.operators.quality import (
     DataQualityError,
@@ -173,12 +173,12 @@ def weekly_air_visitors(fact: DataFrame, visitors: DataFrame, dates: DataFrame,
     """Distinct air visitors per (visitor mode label, ISO week, state name).
 
     Each side is reduced to the distinct tuples the count needs before the
-    joins; the date and state dimensions are small and broadcast behind a
-    size check, so only the visitor join shuffles.
+    joins; adaptive execution broadcasts the small date and state
+    dimensions, so only the visitor join shuffles.
     """
     f = fact.where(F.col("mode_code") == 1).select("visitor_id", "date", "state_code").distinct()
-    d = bounded_broadcast(dates.select("date", "week"))
-    s = bounded_broadcast(states.select("state_code", "state").distinct())
+    d = dates.select("date", "week")
+    s = states.select("state_code", "state").distinct()
     weekly = f.join(d, "date").join(s, "state_code").select("visitor_id", "week", "state").distinct()
     v = visitors.select("visitor_id", "mode").distinct()
     joined = weekly.join(v, "visitor_id")
@@ -188,14 +188,11 @@ def weekly_air_visitors(fact: DataFrame, visitors: DataFrame, dates: DataFrame,
 # --- reports ----------------------------------------------------------------
 
 
-def _labels(codes: DataFrame, code_list: str, out: str, checked: bool = False) -> DataFrame:
-    """One code list as (code, trimmed label), broadcast behind a size
-    check; ``checked`` says the whole code table already passed it, so a
-    slice of it needs no second check."""
-    lst = codes.where(F.col("code_list") == code_list).select(
+def _labels(codes: DataFrame, code_list: str, out: str) -> DataFrame:
+    """One code list as (code, trimmed label)."""
+    return codes.where(F.col("code_list") == code_list).select(
         F.col("code").alias(f"_{out}_code"), trim_blanks("label").alias(out)
     )
-    return F.broadcast(lst) if checked else bounded_broadcast(lst)
 
 
 def decode_arrival_codes(arrivals: DataFrame, codes: DataFrame) -> DataFrame:
@@ -210,16 +207,15 @@ def decode_arrival_codes(arrivals: DataFrame, codes: DataFrame) -> DataFrame:
         ("visa", "visa", integer_text("i94visa")),
     ]
     out = arrivals.select("cicid", *[expr.alias(f"_{name}_key") for name, _, expr in lookups])
-    small = fits_broadcast(codes)
     for name, code_list, _ in lookups:
-        lst = _labels(codes, code_list, name, checked=small)
+        lst = _labels(codes, code_list, name)
         out = out.join(lst, out[f"_{name}_key"] == lst[f"_{name}_code"], "left")
     return out.select("cicid", *[name for name, _, _ in lookups])
 
 
 def visits_by_country_month(arrivals: DataFrame, codes: DataFrame) -> DataFrame:
     """Distinct visitors per arrival month and country of citizenship."""
-    rows = cleaned_raw(arrivals).distinct()
+    rows = cleaned_raw(arrivals)
     countries = _labels(codes, "country", "country")
     per = rows.select(
         F.trunc(from_sas_date("arrdate"), "month").alias("month"),
@@ -325,10 +321,10 @@ def approx_arrival_distinct_profile(arrivals: DataFrame, lg_nom_entries: int = 1
     """Estimated distinct values (theta sketches, exact below
     2^``lg_nom_entries`` values) and exact nulls of every column, one pass."""
     cols = arrivals.columns
-    aggs = []
+    aggs = []  # the prefix keeps empty text, which the sketch would skip
     for c in cols:
         aggs.append(
-            F.call_function("theta_sketch_estimate", F.call_function("theta_sketch_agg", value_text(arrivals, c), F.lit(lg_nom_entries)))
+            F.call_function("theta_sketch_estimate", F.call_function("theta_sketch_agg", F.concat(F.lit("="), value_text(arrivals, c)), F.lit(lg_nom_entries)))
             .cast("double")
             .alias(f"{c}__distinct_est")
         )
@@ -390,6 +386,12 @@ VISIT_SCHEMAS = {
 }
 
 
+def _visits(spark: SparkSession, path: str) -> DataFrame:
+    """The written fact. State codes name its folders; with the declared schema
+    they stay text even if all of them look like numbers."""
+    return spark.read.schema(VISIT_SCHEMAS["visits"]).parquet(path).select(*[f.split(" ")[0] for f in VISIT_SCHEMAS["visits"].split(", ")])
+
+
 def build_visit_mart(arrivals: DataFrame, cities: DataFrame, out_dir: str) -> dict[str, str]:
     """Clean, build and write the visit fact and its three dimensions, then
     check completeness, key uniqueness and output schemas (raising once,
@@ -405,7 +407,7 @@ def build_visit_mart(arrivals: DataFrame, cities: DataFrame, out_dir: str) -> di
         ]
     )
 
-    fact = spark.read.parquet(paths["visits"])
+    fact = _visits(spark, paths["visits"])
     counts = count_rows({"s": cleaned_raw(arrivals).distinct(), "f": fact})
     report = union_all(
         [
@@ -421,7 +423,8 @@ def build_visit_mart(arrivals: DataFrame, cities: DataFrame, out_dir: str) -> di
     )
     failed_schema = []
     for name, ddl in VISIT_SCHEMAS.items():
-        got = {f.name: f.dataType.simpleString() for f in spark.read.parquet(paths[name]).schema.fields}
+        table = fact if name == "visits" else spark.read.parquet(paths[name])
+        got = {f.name: f.dataType.simpleString() for f in table.schema.fields}
         want = {f.name: f.dataType.simpleString() for f in spark.createDataFrame([], ddl).schema.fields}
         if got != want:
             failed_schema.append(f"schema:{name}")
@@ -525,7 +528,7 @@ def arrivals_schema_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def visit_mart_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and check the visit mart; return the written fact."""
     paths = build_visit_mart(_arrivals(spark, base_dir), _cities(spark, base_dir), new_run_dir(spark, "visit_mart"))
-    return spark.read.parquet(paths["visits"]).select(*[f.split(" ")[0] for f in VISIT_SCHEMAS["visits"].split(", ")])
+    return _visits(spark, paths["visits"])
 
 
 def weekly_air_visitors_job(spark: SparkSession, base_dir: str) -> DataFrame:

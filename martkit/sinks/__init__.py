@@ -74,16 +74,22 @@ def write_sorted(
 
 
 # With every field quoted, an empty string is written as "" and a null needs
-# its own token; \N is the usual one.
+# its own token; \N is the usual one. A text of backslashes and N gets one more
+# backslash, so that no text equals the token.
 CSV_NULL = "\\N"
 
 
+def _escaped(df: DataFrame, change) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(c).rlike(r"^\\+N\z"), change(F.col(c))).otherwise(F.col(c)) for c in texts}) if texts else df
+
+
 def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with a header and every field quoted, quotes escaped by
     doubling; blanks are kept, and null is written as the token ``\\N`` so
     that an empty string stays distinct from null."""
     (
-        df.write.mode(mode)
+        _escaped(df, lambda c: F.concat(F.lit("\\"), c)).write.mode(mode)
         .option("nullValue", CSV_NULL)
         .option("emptyValue", '""')
         .option("header", "true")
@@ -99,7 +105,7 @@ def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_quoted_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read files written by ``write_quoted_csv`` with the given schema."""
-    return (
+    found = (
         spark.read.schema(schema)
         .option("nullValue", CSV_NULL)
         .option("emptyValue", "")
@@ -112,6 +118,7 @@ def read_quoted_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("encoding", "UTF-8")
         .csv(path)
     )
+    return _escaped(found, lambda c: F.substring(c, 2, 1 << 30))
 
 
 def write_jdbc(

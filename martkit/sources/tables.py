@@ -181,8 +181,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Known tables are read with their declared schema, so a column that is
     missing or typed differently fails fast instead of silently turning null.
     """
-    reader = spark.read
+    table = spark.read.parquet(table_path(base_dir, name))
     schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    if schema is None:
+        return table
+    declared = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+    missing = [f.name for f in declared.fields if f.name not in table.columns]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(declared).parquet(table_path(base_dir, name))

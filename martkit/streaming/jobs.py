@@ -8,6 +8,7 @@ result equals a full batch rebuild over all files loaded.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,8 +182,11 @@ def _new_plays(spark: SparkSession, batch: DataFrame, keys: BatchStore, batch_id
     seen = keys.read(before=batch_id)
     if seen is not None:
         days = p.select("event_day").distinct()
-        seen = seen.join(days, "event_day", "left_semi")
-        p = p.join(seen.select("event_day", *EVENT_KEY), ["event_day", *EVENT_KEY], "left_anti")
+        days = days.withColumnRenamed("event_day", "_day")
+        seen = seen.join(days, F.col("event_day").eqNullSafe(F.col("_day")), "left_semi")
+        keys_seen = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in ("event_day", *EVENT_KEY)])
+        same = [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in ("event_day", *EVENT_KEY)]
+        p = p.join(keys_seen, reduce(lambda a, b: a & b, same), "left_anti")
     p = p.persist()
     keys.write(p.select("event_day", *EVENT_KEY), batch_id, ["event_day"])
     return p

@@ -62,8 +62,10 @@ class BatchStore:
     def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as err:  # nothing stored yet; other errors are real
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def committed(self, batch_id: int) -> bool:
         return self._read(f"{self.commits}/{BATCH}={batch_id}") is not None
