@@ -18,6 +18,8 @@ STEP, WIDTH, CLASSES, SHARED = 8, 16, 128, 16
 EMBEDDED = 4096
 ROUNDS, BATCH, RATE = 600, 256, 0.03
 SCORED_BLOCKS = 512
+#: Attention scores are cut off here, far above any that occur, so that no sum overflows.
+LARGEST = np.float32(80)
 
 CAUSAL = np.where(np.arange(2 * STEP)[None, :] - STEP <= np.arange(STEP)[:, None], 0.0, -1e9).astype(np.float32)
 
@@ -77,12 +79,12 @@ class Attention:
         """Masked attention of a batch of windows."""
         embedding, query, key, value = tables
         both = np.concatenate((before, rows), axis=1)
-        q, k, v = query[rows], key[both], value[both]
+        q, k, v = (np.take(table, of, axis=0, mode="clip") for table, of in ((query, rows), (key, both), (value, both)))
         scores = q @ k.transpose(0, 2, 1)
         scores *= WIDTH**-0.5
         scores += self.weights["place"] + CAUSAL
         scores[first, :, :STEP] = -1e9
-        scores -= scores.max(axis=2, keepdims=True)
+        np.minimum(scores, LARGEST, out=scores)
         np.exp(scores, out=scores)
         scores /= scores.sum(axis=2, keepdims=True)
         return scores, q, k, v, (scores @ v + embedding[rows]).reshape(-1, WIDTH)
@@ -129,6 +131,7 @@ class Attention:
         x, y, first, places = blocks([t[:-1] for t in texts], [t[1:] for t in texts])
         rows, kinds = self.row[x], self.kind[y]
         out = np.empty(x.shape, np.float32)
+        ones = np.ones(CLASSES, np.float32)
         for a in range(0, len(x), SCORED_BLOCKS):
             part = slice(a, a + SCORED_BLOCKS)
             before = rows[np.maximum(np.arange(a, min(a + SCORED_BLOCKS, len(x))) - 1, 0)]
@@ -136,5 +139,5 @@ class Attention:
             logits += self.weights["bias"]
             of = logits[np.arange(len(logits)), kinds[part].ravel()]
             np.exp(logits, out=logits)
-            out[part] = (of - np.log(logits.sum(axis=1))).reshape(-1, STEP)
+            out[part] = (of - np.log(logits @ ones)).reshape(-1, STEP)
         return out.ravel()[places] + self.shares[np.concatenate([t[1:] for t in texts])]
