@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martkit.llm.common import map_rows, stored
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 #: Pieces packed together. A group leaves at most a bin or two underfull.
 GROUP = 30_000
 #: Underfull bins that the local search looks at, and its passes over them.
@@ -37,6 +37,7 @@ class WordIds:
     A word with punctuation after it costs no tokenising of its own."""
 
     PLAIN = re.compile(r"([^\W\d_]+)([.,!?;:|*#$%&]*)\Z")
+    MARKS = b".,!?;:|*#$%&"
     RUN = re.compile(r"(?:[^\W\d_]+|[^\w\s'\u0080-\U0010FFFF]+)\Z")
 
     def __init__(self, tokenizer: str):
@@ -50,14 +51,14 @@ class WordIds:
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
-    def _encode(self, parts: list[str]) -> None:
-        """Several parts at once, kept apart by white space. Nearly all are one run
+    def _encode(self, parts: list[str], runs: bool) -> None:
+        """Several parts at once, kept apart by white space. ``runs``: each is one run
         of letters or marks, which ends with its first token that ends a run."""
         for at in range(0, len(parts), 512):
             some = parts[at : at + 512]
             ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(some)], add_special_tokens=False)[0].ids, "<u4")
             cuts = np.flatnonzero(self.last[ids]) + 1
-            if len(cuts) != len(some) or not all(map(self.RUN.match, some)):
+            if not runs or len(cuts) != len(some):
                 encoded = self.tokenizer.encode("\n".join(some), add_special_tokens=False)
                 starts = np.array([a for a, _ in encoded.offsets], np.int64)
                 cuts = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in some]))
@@ -72,12 +73,16 @@ class WordIds:
             self.known, self.parts, new = {}, {"": b""}, set().union(*words)
         split = {}
         for word in new:
+            stem = word.rstrip(self.MARKS)
+            if stem.isalpha():  # ASCII letters
+                split[word] = (stem.lower().decode(), word[len(stem) :].decode())
+                continue
             plain = self.PLAIN.match(text := word.decode())
-            split[word] = (plain[1].lower() if plain[1].isascii() else plain[1], plain[2]) if plain else (text, "")
+            split[word] = plain.groups() if plain else (text, "")
         wanted = {p for parts in split.values() for p in parts}.difference(self.parts)
         runs = set(filter(self.RUN.match, wanted))
-        self._encode(list(runs))
-        self._encode(list(wanted - runs))
+        self._encode(list(runs), True)
+        self._encode(list(wanted - runs), False)
         self.known.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in split.items())
         known = self.known
         return [b"".join([known[w] for w in text]) for text in words]
