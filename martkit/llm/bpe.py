@@ -1,10 +1,11 @@
 """Byte-level BPE: text to token ids and back, with Spark's array functions.
 
-A word is an array of bytes. Folding over it, the two neighbours whose
-concatenation has the lowest rank are merged until no neighbours have a rank.
-The ranks are a literal in the plan: an array of small maps, one of which is
-chosen by a hash, since Spark searches a map from its start. Bytes are held as
-Latin-1 characters, one for each. Decoding concatenates the tokens' bytes.
+A word starts as its bytes, one token each. The merges that could happen in it are
+folded over it in the order of their ranks; each joins all neighbours that it names.
+A token is held as one character, so a merge is a string of three: the new token and
+the two that it joins. The merges are a literal in the plan: an array of small maps
+from a token's bytes (as Latin-1 characters), one of which is chosen by a hash, since
+Spark searches a map from its start. Decoding concatenates the tokens' bytes.
 
 Frequent words are encoded once and sent to every worker; rare ones are encoded
 in the row where they stand, so texts are never shuffled.
@@ -35,13 +36,30 @@ PATTERN = (
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 DOUBLE_SPACE = re.compile(f"[{SPACE}][{SPACE}]")
 PLAIN = re.compile(r"( ?[^\W\d_]+)([.,!?;:]*)\Z")
-MAPS = 8192
+MAPS = 16384
+#: Character that stands for the token of rank 0.
+FIRST = 0x10000
 #: Words sent to every worker, and those it remembers besides.
 FREQUENT, REMEMBERED = 400_000, 200_000
 
 
+def last_merge(ranks: dict[str, int], token: str) -> tuple[int, ...]:
+    """Ranks of the two tokens that ``token`` is merged from; none for a single byte."""
+    parts, reached = list(token), -1
+    while len(parts) > 2:
+        rank, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        reached = max(reached, rank)
+    if reached >= ranks[token]:
+        raise ValueError(f"not made by byte-pair merging: {token!r}")
+    return tuple(ranks[p] for p in parts) if len(parts) == 2 else ()
+
+
 class Vocabulary:
-    """Merge ranks from the text of a .tiktoken file (lines of base64 bytes and a rank)."""
+    """Merge ranks from the text of a .tiktoken file (lines of base64 bytes and a rank).
+
+    The ranks must come from byte-pair merging: every longer token is made of two
+    tokens of lower rank. Others raise a ValueError."""
 
     def __init__(self, ranks: str):
         pairs = [line.split() for line in ranks.splitlines() if line.strip()]
@@ -49,8 +67,11 @@ class Vocabulary:
         maps: list[dict] = [{} for _ in range(MAPS)]
         for token, rank in tokens.items():
             number = xxhash.xxh64_intdigest(token.encode(), 42)
-            maps[(number - (number >> 63 << 64)) % MAPS][token] = rank
-        self.ranks = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
+            maps[(number - (number >> 63 << 64)) % MAPS][token] = "".join(chr(FIRST + r) for r in (rank, *last_merge(tokens, token)))
+        self.merges = F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")
+        single = sorted(t for t in tokens if len(t) == 1)
+        self.bytes = "".join(single), "".join(chr(FIRST + tokens[t]) for t in single)
+        self.longest = max(map(len, tokens), default=1)
         by_rank = [""] * (max(tokens.values(), default=0) + 1)
         for token, rank in tokens.items():
             by_rank[rank] = token
@@ -59,45 +80,28 @@ class Vocabulary:
     def encode(self, words: Column) -> Column:
         """Token ids of each of ``words``, which are matches of the pattern."""
         # The literal stands in the plan once: each copy would be sent to every task.
-        return let(self.ranks, lambda ranks: F.transform(words, lambda w: self._encode(ranks, w)))
+        return let(self.merges, lambda merges: F.transform(words, lambda w: self._encode(merges, w)))
 
-    @staticmethod
-    def _encode(maps: Column, word: Column) -> Column:
-        word = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-
-        def rank(token: Column) -> Column:
+    def _encode(self, maps: Column, word: Column) -> Column:
+        def merge(token: Column) -> Column:
             return F.element_at(F.get(maps, F.pmod(F.xxhash64(token), F.lit(MAPS)).cast("int")), token)
 
-        def merge(state: Column, _: Column) -> Column:
-            parts, ranks = state["parts"], state["ranks"]
-
-            def at_pair(at: Column) -> Column:
-                def merged(pair: Column) -> Column:
-                    left = rank(F.concat(F.get(parts, at - 2), pair))
-                    right = rank(F.concat(pair, F.get(parts, at + 1)))
-                    return F.struct(
-                        F.concat(F.slice(parts, 1, at - 1), F.array(pair), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-                        F.concat(
-                            F.when(at > 1, F.concat(F.slice(ranks, 1, F.greatest(at - 2, F.lit(0))), F.array(left))).otherwise(F.array().cast("array<int>")),
-                            F.array(right),
-                            F.slice(ranks, at + 2, F.size(ranks)),
-                        ).alias("ranks"),
-                    )
-
-                return let(F.concat(F.get(parts, at - 1), F.get(parts, at)), merged)
-
-            lowest = F.array_min(ranks)
-            return F.when(lowest.isNull(), state).otherwise(let(F.array_position(ranks, lowest).cast("int"), at_pair))
-
         def folded(word: Column) -> Column:
-            places = F.sequence(F.lit(1), F.length(word))
-            start = F.struct(
-                F.transform(places, lambda i: F.substring(word, i, 1)).alias("parts"),
-                F.transform(places, lambda i: F.when(i < F.length(word), rank(F.substring(word, i, 2)))).alias("ranks"),
+            size = F.length(word)
+            # Every merge that could happen in the word, lowest rank first. A merge
+            # only makes room for merges of higher rank, so one pass applies them all.
+            several = F.transform(
+                F.sequence(F.lit(1), size - 1),
+                lambda i: F.transform(F.sequence(F.lit(2), F.least(size - i + 1, F.lit(self.longest))), lambda n: merge(F.substring(word, i, n))),
             )
-            return F.aggregate(places, start, merge, lambda state: F.transform(state["parts"], rank))
+            merges = F.array_sort(F.array_distinct(F.array_compact(F.flatten(several))))
+            return F.aggregate(merges, F.translate(word, *self.bytes), lambda tokens, m: F.replace(tokens, F.substring(m, 2, 2), F.substring(m, 1, 1)))
 
-        return let(word, lambda w: let(rank(w), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(folded(w))))
+        tokens = let(
+            F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"),
+            lambda w: let(merge(w), lambda whole: F.when(whole.isNotNull(), F.substring(whole, 1, 1)).otherwise(folded(w))),
+        )
+        return F.transform(F.split(tokens, ""), lambda token: F.ascii(token) - FIRST)
 
     def decode(self, several: Column) -> Column:
         """The bytes that each of ``several`` arrays of token ids stands for."""
