@@ -7,14 +7,13 @@ the two that it joins. The merges are a literal in the plan: an array of small m
 from a token's bytes (as Latin-1 characters), one of which is chosen by a hash, since
 Spark searches a map from its start. Decoding concatenates the tokens' bytes.
 
-Frequent words are encoded once and sent to every worker; rare ones are encoded
-in the row where they stand, so texts are never shuffled.
+Frequent words are encoded once and sent to every worker, which replaces them in the
+texts; rare ones are encoded in the row where they stand, so texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import json
 import re
 from collections.abc import Iterator
@@ -117,15 +116,12 @@ def let(value: Column, use) -> Column:
 
 
 def coded(vocabulary: Vocabulary, words: Column) -> Column:
-    """Each word with its ids as text, their number and the bytes they decode to."""
-
-    def row(word: Column, known: Column) -> Column:
-        ids = known["ids"]
-        return F.struct(word.alias("word"), F.size(ids).alias("n"), F.array_join(ids.cast("array<string>"), " ").alias("ids"), known["decoded"].alias("decoded"))
-
+    """Each word's ids as text, and the text that they decode to."""
     return let(
         vocabulary.encode(words),
-        lambda ids: F.zip_with(words, F.zip_with(ids, vocabulary.decode(ids), lambda i, d: F.struct(i.alias("ids"), d.alias("decoded"))), row),
+        lambda ids: F.zip_with(
+            ids, vocabulary.decode(ids), lambda i, d: F.struct(F.array_join(i.cast("array<string>"), " ").alias("ids"), d.cast("string").alias("decoded"))
+        ),
     )
 
 
@@ -150,8 +146,8 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", keep: tuple[st
     match = F.explode(F.regexp_extract_all(F.col(text), F.lit(PATTERN), F.lit(0)))
     counts = stored(docs.select(match.alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word_counts")
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
-    once = most_frequent(counts, FREQUENT).repartition(tasks, "word").select(F.explode(coded(vocabulary, F.array("word"))).alias("x")).select("x.*")
-    known = docs.sparkSession.sparkContext.broadcast({r.word: (r.n, r.ids, bytes(r.decoded)) for r in once.collect()})
+    once = most_frequent(counts, FREQUENT).repartition(tasks, "word").select("word", F.explode(coded(vocabulary, F.array("word"))).alias("x"))
+    known = docs.sparkSession.sparkContext.broadcast({r.word: (r.ids, r.decoded) for r in once.select("word", "x.*").collect()})
     types = dict(docs.select(*keep).dtypes)
     kept = ", ".join(f"`{k}` {types[k]}" for k in keep)
 
@@ -159,39 +155,65 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", keep: tuple[st
         plain = PLAIN.match(unit)
         return [p for p in plain.groups() if p] if plain else pattern.findall(unit)
 
-    def rare(batches: Iterator[dict]) -> Iterator[tuple]:
-        frequent, seen = known.value, {}
-        for batch in batches:
-            missing = []
-            for value in batch["__text"]:
-                own = set(units(value))
-                if len(seen) > REMEMBERED:
-                    seen = {}
-                for unit in own.difference(frequent, seen):
-                    seen[unit] = [p for p in matches(unit) if p not in frequent]
-                missing.append(list({p for unit in own.intersection(seen) for p in seen[unit]}))
-            yield [*(batch[k] for k in keep), batch["__text"], missing]
+    def joined(parts: list[tuple]) -> tuple:
+        """Several codes as one; nulls if there are none."""
+        ids, decoded = zip(*parts) if parts else ((), ())
+        return (" ".join(ids), "".join(decoded)) if parts else (None, None)
 
-    def joined(batches: Iterator[dict]) -> Iterator[tuple]:
+    def looked_up(batches: Iterator[dict]) -> Iterator[tuple]:
         frequent, seen = known.value, {}
         for batch in batches:
-            counts, ids, decoded = [], [], []
-            for value, missing in zip(batch["__text"], batch["rare"]):
-                here = {x["word"]: (x["n"], x["ids"], x["decoded"]) for x in missing}
+            rare, ids, decoded = [], [], []
+            for value in batch["__text"]:
                 if len(seen) > REMEMBERED:
                     seen = {}
-                parts = []
-                for unit in units(value):
-                    part = frequent.get(unit) or seen.get(unit)
-                    if part is None:
-                        several = [frequent.get(p) or here[p] for p in matches(unit)]
-                        part = seen[unit] = (sum(x[0] for x in several), " ".join(x[1] for x in several), b"".join(x[2] for x in several))
-                    parts.append(part)
-                counts.append(sum(p[0] for p in parts))
-                ids.append(hashlib.sha256(" ".join([p[1] for p in parts]).encode()).hexdigest())
-                decoded.append(hashlib.sha256(b"".join([p[2] for p in parts])).hexdigest())
-            yield [*(batch[k] for k in keep), counts, ids, decoded]
-
-    found = map_rows(docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("__text")), rare, f"{kept}, __text string, words array<string>")
-    found = found.select(*keep, "__text", coded(vocabulary, F.col("words")).alias("rare"))
-    return map_rows(found, joined, f"{kept}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+                own = units(value)
+                codes = list(map(frequent.get, own))
+                words, runs, run, at = [], [], [], 0
+                for gap in [i for i, code in enumerate(codes) if code is None]:
+                    run += codes[at:gap]
+                    at = gap + 1
+                    unit = own[gap]
+                    if unit in seen:
+                        run.append(seen[unit])
+                        continue
+                    several = [(p, frequent.get(p)) for p in matches(unit)]
+                    if all(code for _, code in several):
+                        seen[unit] = joined([code for _, code in several])
+                        run.append(seen[unit])
+                        continue
+                    for word, code in several:
+                        if code:
+                            run.append(code)
+                        else:
+                            words.append(word)
+                            runs.append(joined(run))
+                            run = []
+                runs.append(joined(run + codes[at:]))
+                rare.append(words)
+                ids.append([r[0] for r in runs])
+                decoded.append([r[1] for r in runs])
+            yield [*(batch[k] for k in keep), rare, ids, decoded]
+
+    def filled(runs: str, rare: Column, field: str, between: str) -> Column:
+        """The runs with the rare words' codes between them; nulls are left out."""
+        return F.array_join(F.flatten(F.zip_with(F.col(runs), rare[field], lambda run, word: F.array(run, word))), between)
+
+    found = map_rows(
+        docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("__text")),
+        looked_up,
+        f"{kept}, __rare array<string>, __ids array<string>, __decoded array<string>",
+    )
+    whole = let(
+        coded(vocabulary, F.col("__rare")),
+        lambda rare: F.struct(filled("__ids", rare, "ids", " ").alias("ids"), filled("__decoded", rare, "decoded", "").alias("decoded")),
+    )
+    digests = let(
+        whole,
+        lambda x: F.struct(
+            F.when(x["ids"] == "", 0).otherwise(F.length(x["ids"]) - F.length(F.replace(x["ids"], F.lit(" "), F.lit(""))) + 1).cast("bigint").alias("n_tokens"),
+            F.sha2(x["ids"], 256).alias("ids_sha256"),
+            F.sha2(x["decoded"], 256).alias("decoded_sha256"),
+        ),
+    )
+    return found.select(*keep, F.inline(F.array(digests)))
