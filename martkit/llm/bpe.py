@@ -39,7 +39,7 @@ MAPS = 16384
 #: Character that stands for the token of rank 0.
 FIRST = 0x10000
 #: Words sent to every worker, and those it remembers besides.
-FREQUENT, REMEMBERED = 400_000, 200_000
+FREQUENT, REMEMBERED = 250_000, 200_000
 
 
 def last_merge(ranks: dict[str, int], token: str) -> tuple[int, ...]:
@@ -147,7 +147,12 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", keep: tuple[st
     counts = stored(docs.select(match.alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word_counts")
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
     once = most_frequent(counts, FREQUENT).repartition(tasks, "word").select("word", F.explode(coded(vocabulary, F.array("word"))).alias("x"))
-    known = docs.sparkSession.sparkContext.broadcast({r.word: (r.ids, r.decoded) for r in once.select("word", "x.*").collect()})
+    table = {}
+    for batch in once.select("word", "x.*").toArrow().to_batches(10_000):
+        for word, ids, decoded in zip(*(column.to_pylist() for column in batch.columns)):
+            table[word] = (ids, word if word == decoded else decoded)  # equal texts share their memory
+    known = docs.sparkSession.sparkContext.broadcast(table)
+    del table
     types = dict(docs.select(*keep).dtypes)
     kept = ", ".join(f"`{k}` {types[k]}" for k in keep)
 
