@@ -46,7 +46,7 @@ def last_merge(ranks: dict[str, int], token: str) -> tuple[int, ...]:
     """Ranks of the two tokens that ``token`` is merged from; none for a single byte."""
     parts, reached = list(token), -1
     while len(parts) > 2:
-        rank, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        rank, at = min((ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
         reached = max(reached, rank)
     if reached >= ranks[token]:
