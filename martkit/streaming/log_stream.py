@@ -84,8 +84,10 @@ class BatchStore:
         record = self.spark.createDataFrame([(attempt,)], f"{ATTEMPT} string")
         try:
             record.write.mode("errorifexists").parquet(f"{self.commits}/{BATCH}={batch_id}")
-        except AnalysisException:
-            pass  # another attempt committed this batch first; this one is ignored
+        except AnalysisException as err:
+            # Another attempt may have committed this batch first; this one is then ignored.
+            if err.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The committed outputs of all batches (optionally of batches before
