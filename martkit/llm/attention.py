@@ -16,7 +16,7 @@ import numpy as np
 STEP, WIDTH, CLASSES, SHARED = 8, 16, 128, 16
 #: Token ids with an embedding of their own; the rest share one.
 EMBEDDED = 4096
-ROUNDS, BATCH, RATE = 600, 256, 0.03
+BATCH, RATE = 256, 0.03
 SCORED_BLOCKS = 512
 #: Attention scores are cut off here, far above any that occur, so that no sum overflows.
 LARGEST = np.float32(80)
@@ -41,12 +41,26 @@ def blocks(inputs: list[np.ndarray], targets: list[np.ndarray]) -> tuple[np.ndar
     return out[0], out[1], first, places
 
 
+def summed(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the rows of ``values`` by their places ``at`` in a table of ``size`` rows."""
+    order = np.argsort(at, kind="stable")
+    ordered = at[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    out = np.zeros((size, values.shape[1]), np.float32)
+    out[ordered[starts]] = np.add.reduceat(values[order], starts)
+    return out
+
+
 class Attention:
-    """``ids``: tokens in training order of frequency, ``shares``: log of each id's share of its class."""
+    """``counts``: how often each token id occurs in the training texts. ``shares``
+    is the log of each id's share of its class.
+
+    ``learn`` may run on copies in many places; the mean of their ``vector`` is
+    then loaded into all for the next turn."""
 
-    def __init__(self, texts: list[np.ndarray], vocabulary: int, seed: int = 0):
+    def __init__(self, counts: np.ndarray, seed: int = 0):
         rng = np.random.default_rng(seed)
-        counts = np.bincount(np.concatenate(texts), minlength=vocabulary) if texts else np.zeros(vocabulary, np.int64)
+        vocabulary = len(counts)
         order = np.argsort(-counts, kind="stable")
         own = CLASSES - SHARED
         self.row = np.full(vocabulary, min(EMBEDDED, vocabulary), np.int64)
@@ -70,10 +84,24 @@ class Attention:
             "bias": np.log(np.bincount(self.kind, smooth, CLASSES) / smooth.sum()),
         }
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
-        if texts:
-            self._train(texts, rng)
+        self.tables = self._tables()
+
+    def _tables(self) -> list[np.ndarray]:
         w = self.weights
-        self.tables = [w["embedding"]] + [w["embedding"] @ w[k] for k in ("query", "key", "value")]
+        return [w["embedding"]] + [w["embedding"] @ w[k] for k in ("query", "key", "value")]
+
+    @property
+    def vector(self) -> np.ndarray:
+        """All weights, one after another."""
+        return np.concatenate([v.ravel() for v in self.weights.values()])
+
+    def load(self, vector: np.ndarray) -> None:
+        """Take over the weights of a ``vector``."""
+        at = 0
+        for k, v in self.weights.items():
+            self.weights[k] = vector[at : at + v.size].reshape(v.shape).astype(np.float32)
+            at += v.size
+        self.tables = self._tables()
 
     def _windows(self, rows: np.ndarray, before: np.ndarray, first: np.ndarray, tables: list[np.ndarray]):
         """Masked attention of a batch of windows."""
@@ -89,20 +117,23 @@ class Attention:
         scores /= scores.sum(axis=2, keepdims=True)
         return scores, q, k, v, (scores @ v + embedding[rows]).reshape(-1, WIDTH)
 
-    def _train(self, texts: list[np.ndarray], rng: np.random.Generator) -> None:
-        """Adam on the cross-entropy of the next token's class."""
+    def learn(self, texts: list[np.ndarray], rate: float = RATE, passes: int = 1, seed: int = 0) -> None:
+        """Adam on the cross-entropy of the next token's class. Every block of every
+        text is learned from ``passes`` times."""
         x, y, first, _ = blocks([t[:-1] for t in texts], [t[1:] for t in texts])
         x, y = self.row[x], self.kind[y]
         w = self.weights
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
-        for step in range(1, ROUNDS + 1):
-            at = rng.integers(0, len(x), BATCH)
+        order = np.random.default_rng(seed).permuted(np.tile(np.arange(len(x)), (passes, 1)), axis=1).ravel()
+        for step, begin in enumerate(range(0, len(order), BATCH), 1):
+            at = order[begin : begin + BATCH]
             rows, before, target = x[at], x[np.maximum(at - 1, 0)], y[at].ravel()
             both = np.concatenate((before, rows), axis=1)
-            tables = [w["embedding"]] + [w["embedding"] @ w[k] for k in ("query", "key", "value")]
-            a, q, k, v, hidden = self._windows(rows, before, first[at], tables)
-            logits = hidden @ w["out"] + w["bias"]
-            p = np.exp(logits - logits.max(axis=1, keepdims=True))
+            a, q, k, v, hidden = self._windows(rows, before, first[at], self._tables())
+            p = hidden @ w["out"]
+            p += w["bias"]
+            p -= p.max(axis=1, keepdims=True)
+            np.exp(p, out=p)
             p /= p.sum(axis=1, keepdims=True)
             p[np.arange(len(p)), target] -= 1
             p /= len(p)
@@ -112,19 +143,18 @@ class Attention:
             grads = {"out": hidden.T @ p, "bias": p.sum(axis=0), "place": ds.sum(axis=0)}
             ds *= WIDTH**-0.5
             parts = {"query": (rows, ds @ k), "key": (both, ds.transpose(0, 2, 1) @ q), "value": (both, a.transpose(0, 2, 1) @ dh)}
-            de = np.zeros_like(w["embedding"])
-            np.add.at(de, rows, dh)
             for name, (of, d) in parts.items():
-                d = d.reshape(-1, WIDTH)
-                grads[name] = w["embedding"][of.ravel()].T @ d
-                np.add.at(de, of.ravel(), d @ w[name].T)
-            grads["embedding"] = de
+                grads[name] = w["embedding"][of.ravel()].T @ d.reshape(-1, WIDTH)
+            towards = parts["key"][1] @ w["key"].T + parts["value"][1] @ w["value"].T
+            towards[:, STEP:] += dh + parts["query"][1] @ w["query"].T
+            grads["embedding"] = summed(both.ravel(), towards.reshape(-1, WIDTH), len(w["embedding"]))
             for name, g in grads.items():
                 m, s = moments[name]
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
-                rate = RATE * (1 - step / (ROUNDS + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-                w[name] -= (rate * m / (np.sqrt(s) + 1e-8)).astype(np.float32)
+                now = rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+                w[name] -= (now * m / (np.sqrt(s) + 1e-8)).astype(np.float32)
+        self.tables = self._tables()
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each token but the first of every text, one after another."""
