@@ -2,8 +2,8 @@
 
 E-mail, IP, card and phone numbers of the usual formats are found directly.
 They are the seeds of a bootstrap: the words around them become patterns, and
-the patterns point at further identifiers (words with digits or an @) that no
-format describes. Spark scores patterns by their trusted instances and instances
+the patterns point at further identifiers (runs of digits, words with digits or
+an @) that no format describes. Spark scores patterns by their trusted instances and instances
 by their patterns in turns, and spans in high-confidence contexts are added.
 """
 
@@ -24,9 +24,17 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: An identifier without a known format: a word of at least six characters with
-#: an @ or four digits in it, without the punctuation around it.
-IDENTIFIER = re.compile(r"(?<![^\x20\x09-\x0D\"'(<\[:=])(?=[^\x20\x09-\x0D]{0,40}?(?:@|[0-9](?:[ ()./-]?[0-9]){3}))[+(]?\w[\w@.+()/-]{4,62}\w")
+#: Digits that no letter or further part of a word follows.
+GROUP = r"[0-9]++(?![\w@]|[.+()/-]+[^\W0-9])"
+#: An identifier without a known format, if ``DENSE``: a run of groups of digits
+#: joined by single separators and brackets, or else a whole word of any length,
+#: without the punctuation around it.
+IDENTIFIER = re.compile(
+    r"(?<![^\x20\x09-\x0D\"'(<\[:=])(?<![\w@.+)/-]\()"
+    rf"(?:(?:\+|\((?=[0-9]+\)[\x20./-]?\(?[0-9]))?{GROUP}(?:\)?[\x20./-]?\(?{GROUP})*+"
+    r"|(?=[\w.+()/-]*?[0-9@])[+@]?\w(?:[\w@.+()/-]*\w)?)"
+)
+DENSE = re.compile(r"@|[0-9](?:[\x20()./-]{0,3}[0-9]){3}")
 DIGIT_OR_AT = re.compile(r"[0-9@]")
 BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*[\"'(<\[]*\Z")
 #: A pattern counts once so many different seeds stood in it.
@@ -85,14 +93,13 @@ def mentions(text: str | None) -> tuple[list, list]:
         return [], []
     found = seeds(text)
     near = [(a, b, k, context(text, a), text[a:b]) for a, k, b in found]
-    taken = 0
-    spans = [(a, b) for a, _, b in found]
     if DIGIT_OR_AT.search(text):
-        for m in IDENTIFIER.finditer(text):
-            while taken < len(spans) and spans[taken][1] <= m.start():
-                taken += 1
-            if taken == len(spans) or spans[taken][0] >= m.end():
-                near.append((m.start(), m.end(), -1, context(text, m.start()), m[0]))
+        at = 0
+        for start, _, end in [*found, (len(text), -1, len(text))]:
+            for m in IDENTIFIER.finditer(text, at, max(at, start)):
+                if DENSE.search(m[0]):
+                    near.append((m.start(), m.end(), -1, context(text, m.start()), m[0]))
+            at = max(at, end)
     return found, [x for x in near if x[3]]
 
 
