@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.common import map_rows, stored
+from martkit.llm.common import WORD, map_rows, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -36,7 +36,11 @@ IDENTIFIER = re.compile(
 )
 DENSE = re.compile(r"@|[0-9](?:[\x20()./-]{0,3}[0-9]){3}")
 DIGIT_OR_AT = re.compile(r"[0-9@]")
-BEFORE = re.compile(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*[\"'(<\[]*\Z")
+#: What stands between a span and the words before it.
+OPENING = "\x20\t\n\r\x0b\x0c\"'(<["
+LETTER = re.compile(r"[^\W\d_]")
+#: Characters on each side of a span that its patterns are taken from.
+AROUND = 80
 #: A pattern counts once so many different seeds stood in it.
 SUPPORT = 3
 #: Least share of trusted instances of a pattern that may add spans.
@@ -81,24 +85,38 @@ def seeds(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def context(text: str, start: int) -> str | None:
-    """The two words before a span, lower-cased, with digits as 0."""
-    before = BEFORE.search(text[max(0, start - 80) : start])
-    return re.sub(r"[0-9]+", "0", f"{before[1]} {before[2]}".lower()) if before else None
+def contexts(text: str, start: int, end: int) -> list[str]:
+    """The patterns a span stands in, lower-cased, with digits as 0 and _ for the span.
+
+    They are the two words and the one word before it, the two words after it, and
+    what is left of a line that starts with it or has one word before it. All but the
+    first need a letter: a number next to another one tells nothing of its kind."""
+    before, after = text[max(0, start - AROUND) : start].rstrip(OPENING), text[end : end + AROUND]
+    _, newline, line = text[max(0, start - AROUND) : start].rpartition("\n")
+    words, on_line, follow = re.findall(WORD, before), re.findall(WORD, line.rstrip(OPENING)), re.findall(WORD, after)
+    found = [f"{words[-1]} _"] if words else []
+    if len(follow) > 1:
+        found.append(f"_ {follow[0]} {follow[1]}")
+    if (newline or start <= AROUND) and len(on_line) < 2:
+        found.append(" ".join(["^", *on_line, "_", *([] if on_line else re.findall(WORD, after.partition("\n")[0])[:1])]))
+    found = [x for x in found if LETTER.search(x)]
+    if len(words) > 1:
+        found.append(f"{words[-2]} {words[-1]} _")
+    return [re.sub(r"[0-9]+", "0", x.lower()) for x in found]
 
 
 def mentions(text: str | None) -> tuple[list, list]:
-    """Seeds of a text, and contexts: (start, end, kind or -1, pattern, instance)."""
+    """Seeds of a text, and contexts: (start, end, kind or -1, patterns, instance)."""
     if not text:
         return [], []
     found = seeds(text)
-    near = [(a, b, k, context(text, a), text[a:b]) for a, k, b in found]
+    near = [(a, b, k, contexts(text, a, b), text[a:b]) for a, k, b in found]
     if DIGIT_OR_AT.search(text):
         at = 0
         for start, _, end in [*found, (len(text), -1, len(text))]:
             for m in IDENTIFIER.finditer(text, at, max(at, start)):
                 if DENSE.search(m[0]):
-                    near.append((m.start(), m.end(), -1, context(text, m.start()), m[0]))
+                    near.append((m.start(), m.end(), -1, contexts(text, *m.span()), m[0]))
             at = max(at, end)
     return found, [x for x in near if x[3]]
 
@@ -141,15 +159,15 @@ def find(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",
         for batch in batches:
             found = [mentions(t) for t in batch["__text"]]
             base = [[{"start": a, "kind": k, "end": b} for a, k, b in x[0]] for x in found]
-            near = [[dict(zip(("start", "end", "kind", "pattern", "instance"), y)) for y in x[1]] for x in found]
+            near = [[dict(zip(("start", "end", "kind", "patterns", "instance"), y)) for y in x[1]] for x in found]
             yield [*(batch[k] for k in keep), base, near]
 
     schema = ", ".join(
-        [*(f"`{k}` {types[k]}" for k in keep), f"base {SPANS}", "near array<struct<start:bigint,end:bigint,kind:int,pattern:string,instance:string>>"]
+        [*(f"`{k}` {types[k]}" for k in keep), f"base {SPANS}", "near array<struct<start:bigint,end:bigint,kind:int,patterns:array<string>,instance:string>>"]
     )
     rows = map_rows(docs.select(*keep, F.col(text).alias("__text")), run, schema)
     rows = stored(rows.withColumn("__row", F.monotonically_increasing_id()), "personal_data")
-    near = rows.select("__row", F.explode("near").alias("n")).select("__row", "n.*")
+    near = rows.select("__row", F.explode("near").alias("n")).select("__row", "n.*").withColumn("pattern", F.explode("patterns")).drop("patterns")
     confident = scored_patterns(near.select("pattern", "instance", "kind"))
     added = (
         near.where("kind < 0").drop("kind").join(confident, "pattern").groupBy("__row")
