@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import bpe, language, packing, pii, quality, rules, scoring, search, sharding, simhash
-from martkit.llm.common import id_remainder, read
+from martkit.llm import bpe, codes, language, overlap, packing, pii, quality, rules, scoring, search, sharding, simhash
+from martkit.llm.common import id_remainder, read, stored
 
 #: Labelled characters per language that an automaton is built from.
 LABELLED_CHARACTERS = 40_000
@@ -92,3 +93,20 @@ def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes."""
     placed = sharding.shard_documents(read(spark, base_dir, "documents"), 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code and error of every vector, the error of its label, and a digest of the codebooks."""
+    coded, books = codes.encode_vectors(read(spark, base_dir, "embeddings"), keep=("vec_id", "label"))
+    coded = stored(coded, "codes")
+    per_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    two_digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.concat_ws("", two_digits).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def overlapping_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return overlap.overlap_groups(read(spark, base_dir, "documents"), 3, 90)
