@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.common import map_rows, stored
+from martkit.llm.common import map_rows, ship, stored
 from martkit.llm.simhash import components
 
 #: Shingles of one cluster that a task holds; larger clusters are divided.
@@ -38,6 +38,8 @@ HELD = 8_000_000
 MERGE_COST = 0.01
 #: Pairs of a list and a set that are probed at once.
 PROBED = 1 << 20
+#: Bits of the filter for documents whose sets are needed; 2 MB at any input size.
+FILTER = 1 << 24
 
 
 def shingle_set(text: str | None, words_each: int) -> np.ndarray:
@@ -163,6 +165,17 @@ def linked(sets: list[np.ndarray], share: int) -> Iterator[tuple[int, int]]:
             yield from ((f, at) for f in found)
 
 
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """The bits, numbered by remainder, of all numbers in the column ``hash``."""
+    place = F.pmod("hash", F.lit(FILTER)) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found = np.zeros(FILTER // 8, np.uint8)
+    for part in parts.collect():
+        bits = np.frombuffer(part.bits, np.uint8)
+        found[(part["at"] - 1) * len(bits) :][: len(bits)] = bits
+    return found
+
+
 def cluster_links(sets: DataFrame, share: int) -> DataFrame:
     """Links (u, v) within each ``cluster`` of rows (cluster, u, shingles)."""
     schema = pa.schema([("u", pa.int64()), ("v", pa.int64())])
@@ -236,7 +249,7 @@ def overlap_groups(docs: DataFrame, words_each: int = 5, share: int = 80, text:
             parts = [part_hashes(s, share).view(np.int64) for s in sets]
             yield batch["kept"], batch["id"], batch["hash"], [len(s) for s in sets], keys, parts
 
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    rows = docs.select(F.struct(*keep).alias("kept"), F.col(doc_id).alias("id"), F.xxhash64(doc_id, text).alias("hash"), F.col(text).alias("text"))
     types = dict(rows.dtypes)
     schema = f"kept {types['kept']}, id {types['id']}, hash bigint, n bigint, key binary, parts array<bigint>"
     measured = stored(map_rows(rows, measure, schema), "overlap")
@@ -253,17 +266,20 @@ def overlap_groups(docs: DataFrame, words_each: int = 5, share: int = 80, text:
     totals = members.groupBy("root").agg(F.ceil(F.sum("n") / HELD).alias("slices"))
     members = stored(members.join(totals, "root"), "overlap")
 
+    # Most documents are in no cluster. A filter leaves them out before any text moves.
+    wanted = ship(docs.sparkSession, hash_filter(members.select("least.hash")))
+
     def sets_of(batches: Iterator[dict]) -> Iterator[tuple]:
+        bits = wanted()
         for batch in batches:
-            sets = [shingle_set(t, words_each).tobytes() for t in batch["text"]]
-            right = [i for i, s in enumerate(sets) if hashlib.blake2b(s, digest_size=16).digest() == batch["key"][i]]
-            yield tuple([column[i] for i in right] for column in (batch["root"], batch["slices"], batch["u"], sets))
-
-    texts = rows.select("id", "hash", "text").join(
-        members.select("root", "slices", "u", "key", F.col("least.id").alias("of"), F.col("least.hash").alias("as")),
-        (F.col("hash") == F.col("as")) & F.col("id").eqNullSafe(F.col("of")),
-    )
-    sets = map_rows(texts.select("root", "slices", "u", "key", "text"), sets_of, "root bigint, slices bigint, u bigint, shingles binary")
+            place = np.array(batch["hash"], np.int64) % FILTER
+            chosen = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+            sets = [shingle_set(batch["text"][i], words_each).tobytes() for i in chosen]
+            yield [batch["hash"][i] for i in chosen], [hashlib.blake2b(s, digest_size=16).digest() for s in sets], sets
+
+    found = map_rows(rows.select("hash", "text"), sets_of, "hash bigint, of binary, shingles binary")
+    chosen = members.select("root", "slices", "u", "key", F.col("least.hash").alias("as"))
+    sets = found.join(chosen, (F.col("hash") == F.col("as")) & (F.col("of") == F.col("key"))).select("root", "slices", "u", "shingles")
     sets = stored(sets, "overlap")
     links = cluster_links(sets.where("slices = 1").withColumn("cluster", F.col("root")), share)
     if not members.where("slices > 1").isEmpty():
