@@ -2,10 +2,10 @@
 visit star schema (fact plus visitor, state and date dimensions), code
 decoding and profiling of the register's deliveries.
 
-Reference tables (city demographics, code lists) are small and of fixed
-size; they are reduced to distinct codes and broadcast only behind a row
-count check. Arrivals are large and skewed (one state holds about a third
-of them), so they are never shuffled on the state code.
+Reference tables (city demographics, code lists) are small and of fixed size;
+they are reduced to distinct codes, and adaptive execution broadcasts them by
+their measured size. Arrivals are large and skewed (one state holds about a
+third of them), so their rows are never gathered by state code.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from martkit.operators.quality import (
 )
 from martkit.session import new_run_dir, table_path, use_utc
 from martkit.sinks import run_together, write_parquet, write_partitioned
-from martkit.sources import read_table
+from martkit.sources import CITY_DEMOGRAPHICS, read_delimited, read_table
 from martkit.sources.tables import ARRIVAL_DOUBLE_FIELDS, ARRIVAL_FIELD_ORDER
 
 REQUIRED = ["cicid", "i94addr", "i94mode"]
@@ -188,6 +188,30 @@ def weekly_air_visitors(fact: DataFrame, visitors: DataFrame, dates: DataFrame,
 # --- reports ----------------------------------------------------------------
 
 
+def visits_per_resident(arrivals: DataFrame, cities: DataFrame, codes: DataFrame) -> DataFrame:
+    """Visits per 1000 residents of each state that has cities.
+
+    City names that differ in case or outer spaces are one city; its rows, one per
+    race group, repeat its figures. Visits are counted per distinct record id."""
+    name = F.lower(F.trim("city"))
+    each = clean_cities(cities).groupBy("state_code", name.alias("city")).agg(
+        F.max("total_population").alias("population"), F.max("foreign_born").alias("foreign_born")
+    )
+    states = each.groupBy("state_code").agg(
+        F.count("*").alias("cities"), F.sum("population").alias("population"), F.sum("foreign_born").alias("foreign_born")
+    )
+    arrived = cleaned_raw(arrivals).groupBy(F.col("i94addr").alias("state_code")).agg(F.count_distinct("cicid").alias("visits"))
+    names = _labels(codes, "state", "state").groupBy(F.col("_state_code").alias("state_code")).agg(F.min("state").alias("state"))
+    found = states.join(arrived, "state_code", "left").join(names, "state_code", "left").withColumn("visits", F.coalesce("visits", F.lit(0)))
+    per_1000 = F.when(F.col("population") != 0, 1000 * F.col("visits") / F.col("population"))
+    return found.select("state_code", "state", "cities", "population", "foreign_born", "visits", per_1000.alias("visits_per_1000"))
+
+
+def visits_per_resident_from_file(arrivals: DataFrame, city_file: str, codes: DataFrame) -> DataFrame:
+    """The same, with the cities read from a ``;``-separated file with a header."""
+    return visits_per_resident(arrivals, read_delimited(arrivals.sparkSession, city_file, schema=CITY_DEMOGRAPHICS), codes)
+
+
 def _labels(codes: DataFrame, code_list: str, out: str) -> DataFrame:
     """One code list as (code, trimmed label)."""
     return codes.where(F.col("code_list") == code_list).select(

@@ -96,6 +96,7 @@ def read_csv_dir(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
+        .option("recursiveFileLookup", "true")
     )
     if schema is not None:
         reader = reader.schema(schema)
@@ -106,12 +107,12 @@ def read_csv_dir(
 
 
 def read_delimited(
-    spark: SparkSession, path: str, sep: str = ";", infer: bool = True
+    spark: SparkSession, path: str, sep: str = ";", infer: bool = True, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read a delimited text file with a header, optionally inferring types."""
-    return (
-        spark.read.option("header", "true")
-        .option("sep", sep)
-        .option("inferSchema", "true" if infer else "false")
-        .csv(path)
-    )
+    """Read a delimited text file with a header. Types are those of ``schema``,
+    whose columns are in the file's order, or else inferred if ``infer``."""
+    reader = spark.read.option("header", "true").option("sep", sep).option("escape", '"')
+    if schema is not None:
+        # A file whose header differs from the schema is refused.
+        return reader.schema(schema).option("enforceSchema", "false").csv(path)
+    return reader.option("inferSchema", "true" if infer else "false").csv(path)
