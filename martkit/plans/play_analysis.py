@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import from_epoch_millis
-from martkit.plans.listening import EVENT_KEY, listener, one_line_per_event, plays
-from martkit.session import use_utc
+from martkit.operators.merge import first_and_last
+from martkit.plans.listening import EVENT_KEY, PLAY_ORDER, listener, one_line_per_event, plays, with_user_id
+from martkit.session import new_run_dir, use_utc
+from martkit.sinks import write_with_layout
 from martkit.sources import read_table
 
 #: Positions of a session that are put in order together.
@@ -93,6 +95,31 @@ def listener_retention_by_week(log: DataFrame) -> DataFrame:
     )
 
 
+def store_by_user(log: DataFrame, plays_table: str, users_table: str, root: str, buckets: int) -> None:
+    """Store plays and users as two tables that are divided by user in the same way.
+
+    A user's gender is that of their first play, the plan that of their last."""
+    needed = [*EVENT_KEY, "log_file", "userId", "length", "gender", "level"]
+    lines = with_user_id(one_line_per_event(plays(log).select(*needed))).where("user_id is not null")
+    ends = first_and_last(lines, ["user_id"], PLAY_ORDER, ["gender"], ["level"])
+    users = ends.select("user_id", "gender", F.col("level").alias("current_level"))
+    fact = lines.select("user_id", from_epoch_millis("ts").alias("start_time"), "length")
+    write_with_layout(fact, plays_table, f"{root}/plays", ["user_id"], buckets, ["user_id"])
+    write_with_layout(users, users_table, f"{root}/users", ["user_id"], buckets, ["user_id"])
+
+
+def listening_by_gender_and_plan(stored_plays: DataFrame, users: DataFrame) -> DataFrame:
+    """Plays, listeners and hours per month, gender and current plan.
+
+    Both tables are read as they are divided: a user's plays are added up and meet
+    the user without moving. Only the sums are shuffled."""
+    month = F.trunc(F.to_date("start_time"), "month").alias("month")
+    own = stored_plays.groupBy("user_id", month).agg(F.count("*").alias("plays"), F.sum("length").alias("seconds"))
+    return own.join(users.hint("merge"), "user_id").groupBy("month", "gender", "current_level").agg(
+        F.sum("plays").alias("plays"), F.count("*").alias("listeners"), (F.coalesce(F.sum("seconds"), F.lit(0.0)) / 3600).alias("hours")
+    )
+
+
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, base_dir, "activity_log")
@@ -108,3 +135,14 @@ def songs_played_next_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listener_retention_by_week_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return listener_retention_by_week(_log(spark, base_dir))
+
+
+def listening_by_gender_and_plan_job(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
+    """Store both tables, in ``buckets`` parts (the shuffle partition count if not
+    given), and report from them."""
+    log = _log(spark, base_dir)
+    run = new_run_dir(spark, "by_user")
+    name = run.rsplit("/", 1)[-1][:12]
+    tables = f"listened_plays_{name}", f"listened_users_{name}"
+    store_by_user(log, *tables, run, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return listening_by_gender_and_plan(*(spark.table(t) for t in tables))

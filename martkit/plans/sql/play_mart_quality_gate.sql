@@ -10,7 +10,7 @@ best AS (
     SELECT title, artist_name, duration, min(struct_pack(s := song_id, a := artist_id)) AS m
     FROM song_catalog WHERE song_id IS NOT NULL GROUP BY ALL
 )
-SELECT epoch_ms(p.ts) AS start_time, CASE WHEN regexp_full_match(p.userId, '[0-9]+') THEN TRY_CAST(p.userId AS INTEGER) END AS user_id, p.level, b.m.s AS song_id, b.m.a AS artist_id,
+SELECT row_number() OVER () AS songplay_id, epoch_ms(p.ts) AS start_time, CASE WHEN regexp_full_match(p.userId, '[0-9]+') THEN TRY_CAST(p.userId AS INTEGER) END AS user_id, p.level, b.m.s AS song_id, b.m.a AS artist_id,
        p.sessionId AS session_id, p.location, p.userAgent AS user_agent
 FROM p LEFT JOIN best b ON p.song = b.title AND p.artist = b.artist_name AND p.length = b.duration
 ),
@@ -67,9 +67,9 @@ FROM t
 )
 SELECT 'not_empty' AS check, 'songplays' AS table_name, count(*) AS observed, 1 AS expected, count(*) >= 1 AS passed FROM t_songplays
 UNION ALL
-SELECT 'null_key', 'songplays', count(*) FILTER (WHERE start_time IS NULL OR session_id IS NULL), 0, count(*) FILTER (WHERE start_time IS NULL OR session_id IS NULL) = 0 FROM t_songplays
+SELECT 'null_key', 'songplays', count(*) FILTER (WHERE songplay_id IS NULL), 0, count(*) FILTER (WHERE songplay_id IS NULL) = 0 FROM t_songplays
 UNION ALL
-SELECT 'duplicate_key', 'songplays', count(*) - count(DISTINCT (start_time, session_id)) FILTER (WHERE start_time IS NOT NULL AND session_id IS NOT NULL) - count(*) FILTER (WHERE start_time IS NULL OR session_id IS NULL), 0, count(*) - count(DISTINCT (start_time, session_id)) FILTER (WHERE start_time IS NOT NULL AND session_id IS NOT NULL) - count(*) FILTER (WHERE start_time IS NULL OR session_id IS NULL) = 0 FROM t_songplays
+SELECT 'duplicate_key', 'songplays', count(*) - count(DISTINCT songplay_id) FILTER (WHERE songplay_id IS NOT NULL) - count(*) FILTER (WHERE songplay_id IS NULL), 0, count(*) - count(DISTINCT songplay_id) FILTER (WHERE songplay_id IS NOT NULL) - count(*) FILTER (WHERE songplay_id IS NULL) = 0 FROM t_songplays
 UNION ALL
 SELECT 'not_empty' AS check, 'users' AS table_name, count(*) AS observed, 1 AS expected, count(*) >= 1 AS passed FROM t_users
 UNION ALL

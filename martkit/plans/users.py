@@ -27,6 +27,7 @@ from martkit.plans.listening import (
 from martkit.session import new_run_dir, use_utc
 from martkit.sinks import write_parquet
 from martkit.sources import read_table
+from martkit.streaming.log_stream import BatchStore
 
 CUTOFF = dt.date(2025, 2, 15)
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
@@ -124,6 +125,29 @@ def replay_daily_batches(log: DataFrame) -> DataFrame:
     )
 
 
+def apply_daily_files(log: DataFrame, state_dir: str) -> DataFrame:
+    """The same table, built as the scheduled loads build it: one file at a time.
+
+    The table after each file is stored before the next one is applied. A file that
+    was applied in an earlier run with the same ``state_dir`` is left out, so a
+    stopped run goes on where it was. New files must sort after those applied."""
+    spark = log.sparkSession
+    versions = BatchStore(spark, f"{state_dir}/users")
+    files = [r.log_file for r in log.select("log_file").distinct().orderBy("log_file").collect()]
+    waiting = [(n, f) for n, f in enumerate(files) if not versions.committed(n)]
+    if waiting:
+        # The files' plays are laid out by file once, so that each step reads its own.
+        needed = user_plays(log.where(F.col("log_file") >= waiting[0][1])).select(*USER_COLUMNS, *PLAY_ORDER, "log_file")
+        staged = new_run_dir(spark, "daily_files")
+        needed.repartition("log_file").write.partitionBy("log_file").parquet(staged)
+        plays_by_file = spark.read.schema(needed.schema).parquet(staged)
+    for number, file in waiting:
+        before = versions.version_before(number)
+        table = spark.createDataFrame([], plays_by_file.select(*USER_COLUMNS).schema) if before is None else before
+        versions.write(upsert_columns(table, plays_by_file.where(F.col("log_file") == file), ["user_id"], ["level"], PLAY_ORDER), number)
+    return versions.latest_version()
+
+
 def user_level_history(log: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
     """A dated history of each listener's plan level: one row per maximal
     run of consecutive plays at the same level.
@@ -222,7 +246,7 @@ def new_user_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replay_daily_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return replay_daily_batches(read_table(spark, base_dir, "activity_log"))
+    return apply_daily_files(read_table(spark, base_dir, "activity_log"), new_run_dir(spark, "daily_users"))
 
 
 def user_level_history_job(spark: SparkSession, base_dir: str) -> DataFrame:

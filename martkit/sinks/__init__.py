@@ -197,9 +197,13 @@ def write_with_layout(
     sort_by: Sequence[str] = (),
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Save a table bucketed on ``bucket_by`` (and sorted within buckets),
-    so joins and aggregations on the bucket key read it without a shuffle."""
-    writer = df.write.mode("overwrite").option("path", path).bucketBy(buckets, *bucket_by)
+    """Save a table bucketed on ``bucket_by`` (and sorted within each file), so
+    joins and aggregations on the bucket key read it without a shuffle.
+
+    Rows are dealt by bucket first, which gives few files. Adaptive execution deals
+    a bucket that is much larger than others to several tasks, each writing a file
+    of it, so one very frequent key does not fill a task."""
+    writer = df.hint("rebalance", buckets, *bucket_by).write.mode("overwrite").option("path", path).bucketBy(buckets, *bucket_by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     if partition_by:

@@ -142,20 +142,18 @@ def stream_latest_user_level(
     """
     use_utc(spark)
     versions = BatchStore(spark, f"{state_dir}/users")
-    newest = {"id": None}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         p = _order_cols(with_uid(plays(batch)).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()))
         latest = p.groupBy("user_id").agg(F.max_by(F.struct("level"), F.struct(*LAST)).alias("_v"), F.max(F.struct(*LAST)).alias("_o"))
         latest = latest.select("user_id", F.col("_v.level").alias("level"), "_o")
-        prev = versions.version_before(batch_id, newest)
+        prev = versions.version_before(batch_id)
         if prev is not None:
             both = prev.unionByName(latest)
             latest = both.groupBy("user_id").agg(F.max_by(F.struct("level", "_o"), F.col("_o")).alias("_m")).select(
                 "user_id", "_m.level", "_m._o"
             )
         versions.write(latest, batch_id)
-        newest["id"] = batch_id
 
     run_until_caught_up(read_log_stream(spark, landing_dir, files_per_batch), process, f"{state_dir}/checkpoint")
     table = versions.latest_version()
@@ -290,7 +288,6 @@ def refresh_incremental(
         .select("title", "artist_name", "duration", "_best.song_id", "_best.artist_id"),
         f"{state_dir}/catalog_run_{uuid.uuid4().hex}",
     )
-    latest = {"id": None}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -319,7 +316,7 @@ def refresh_incremental(
                 F.max_by(F.struct("level"), F.struct(*LAST)).alias("_l"),
                 F.max(F.struct(*LAST)).alias("_ol"),
             )
-            prev = users.version_before(batch_id, latest)
+            prev = users.version_before(batch_id)
             if prev is not None:
                 both = prev.unionByName(summary)
                 summary = both.groupBy("user_id").agg(
@@ -329,7 +326,6 @@ def refresh_incremental(
                     F.max(F.col("_ol")).alias("_ol"),
                 )
             users.write(summary, batch_id)
-            latest["id"] = batch_id
         finally:
             if fresh is not None:
                 fresh.unpersist()
@@ -366,7 +362,6 @@ def replay_users_per_file(spark: SparkSession, landing_dir: str, state_dir: str)
     file replaces its own version."""
     use_utc(spark)
     versions = BatchStore(spark, f"{state_dir}/users")
-    newest = {"id": None}
     order = ["ts", "sessionId", "itemInSession"]
 
     empty = spark.createDataFrame([], USERS_SCHEMA)
@@ -375,10 +370,9 @@ def replay_users_per_file(spark: SparkSession, landing_dir: str, state_dir: str)
         p = with_uid(plays(batch)).where(F.col("user_id").isNotNull()).withColumnsRenamed(
             {"firstName": "first_name", "lastName": "last_name"}
         )
-        prev = versions.version_before(batch_id, newest)
+        prev = versions.version_before(batch_id)
         merged = upsert_columns(empty if prev is None else prev, p, ["user_id"], ["level"], order)
         versions.write(merged, batch_id)
-        newest["id"] = batch_id
 
     run_until_caught_up(read_log_stream(spark, landing_dir, files_per_batch=1), process, f"{state_dir}/checkpoint")
     table = versions.latest_version()

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators.quality import DataQualityError
+from martkit.sources import read_table
 from martkit.plans import listening, marts, reference_sql
 from tests.oracle import assert_same
 
@@ -56,17 +57,41 @@ def test_upsert_build_odd(spark, odd):
     assert_same(df.drop("songplay_id"), reference_sql("play_mart_upsert_build"), odd)
 
 
-def test_quality_gate_reports_all_then_fails_once(spark, sf001):
-    report = marts.play_mart_quality_report_job(spark, sf001)
+def test_quality_gate_passes_good_data_and_names_every_fault(spark, sf001, tmp_path):
+    report = marts.play_mart_quality_gate_job(spark, sf001)
     assert_same(report, reference_sql("play_mart_quality_gate"), sf001)
-    rows = report.collect()
-    assert len(rows) == 15
-    failed = sorted(f"{r.check}:{r.table_name}" for r in rows if not r.passed)
-    # Two plays of one session may share a millisecond, so (start_time, session_id) repeats.
-    assert failed == ["duplicate_key:songplays"]
+    assert report.count() == 15 and report.where("not passed").isEmpty()
+    log, catalog = read_table(spark, sf001, "activity_log"), read_table(spark, sf001, "song_catalog")
+    paths = marts.build_upsert_mart(log, catalog.limit(0), str(tmp_path / "mart"))
+    users = spark.read.parquet(paths["users"])
+    users.unionAll(users.limit(3)).write.parquet(str(tmp_path / "repeated"))
     with pytest.raises(DataQualityError) as err:
-        marts.play_mart_quality_gate_job(spark, sf001)
-    assert err.value.failed == failed
+        marts.check_mart(spark, paths | {"users": str(tmp_path / "repeated")}, str(tmp_path / "report"))
+    assert sorted(err.value.failed) == ["duplicate_key:users", "not_empty:artists", "not_empty:songs"]
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 15
+
+
+def test_load_report_counts_files(spark, sf001, tmp_path):
+    log, catalog = read_table(spark, sf001, "activity_log"), read_table(spark, sf001, "song_catalog")
+    paths = marts.build_upsert_mart(log, catalog, str(tmp_path / "mart"))
+    found = {r.source: (r.files, r.records) for r in spark.read.parquet(paths["files_read"]).collect()}
+    assert found == {
+        "log": (log.select("log_file").distinct().count(), log.count()),
+        "songs": (catalog.select("source_file").distinct().count(), catalog.count()),
+    }
+
+
+def test_hourly_reload_refills_the_same_tables(spark, sf001, tmp_path):
+    log, catalog = read_table(spark, sf001, "activity_log"), read_table(spark, sf001, "song_catalog")
+    marts.hourly_reload(spark, log, catalog, "reloaded_twice", str(tmp_path / "1"))
+    first = spark.table("reloaded_twice.songplays")
+    before = first.count()
+    fewer = log.where("ts % 2 = 0")
+    marts.hourly_reload(spark, fewer, catalog, "reloaded_twice", str(tmp_path / "2"))
+    after = spark.table("reloaded_twice.songplays").count()
+    assert 0 < after < before
+    assert spark.table("reloaded_twice.staging_events").count() == fewer.count()
+    assert first.count() == before  # what is being read stays until its readers are done
 
 
 def test_check_sql_reports_every_failure(spark, sf001):
