@@ -144,8 +144,7 @@ class Lists:
 
 
 def linked(sets: list[np.ndarray], share: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all groups among ``sets``, one for each set but the first
-    of its group."""
+    """Each set that is in a group with earlier ones, with the first of that group."""
     sizes = np.array([len(s) for s in sets])
     left = np.ones(len(sets), bool)
     lists, listed = None, 0
@@ -162,7 +161,7 @@ def linked(sets: list[np.ndarray], share: int) -> Iterator[tuple[int, int]]:
             found = found[left[found]].tolist()
             left[found] = False
             reached += found
-            yield from ((f, at) for f in found)
+            yield from ((f, start) for f in found)
 
 
 def hash_filter(hashes: DataFrame) -> np.ndarray:
@@ -177,7 +176,8 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
 
 
 def cluster_links(sets: DataFrame, share: int) -> DataFrame:
-    """Links (u, v) within each ``cluster`` of rows (cluster, u, shingles)."""
+    """Groups within each ``cluster`` of rows (cluster, u, shingles): every ``u`` but
+    the smallest of its group, with that as ``v``."""
     schema = pa.schema([("u", pa.int64()), ("v", pa.int64())])
 
     def run(batches):
@@ -281,10 +281,9 @@ def overlap_groups(docs: DataFrame, words_each: int = 5, share: int = 80, text:
     chosen = members.select("root", "slices", "u", "key", F.col("least.hash").alias("as"))
     sets = found.join(chosen, (F.col("hash") == F.col("as")) & (F.col("of") == F.col("key"))).select("root", "slices", "u", "shingles")
     sets = stored(sets, "overlap")
-    links = cluster_links(sets.where("slices = 1").withColumn("cluster", F.col("root")), share)
+    groups = cluster_links(sets.where("slices = 1").withColumn("cluster", F.col("root")), share)
     if not members.where("slices > 1").isEmpty():
-        links = links.unionAll(divided_links(sets.where("slices > 1"), share))
-    groups = components(links)
+        groups = groups.unionAll(components(divided_links(sets.where("slices > 1"), share)))
     named = distinct.select("u", "key", "least").join(groups.select(F.col("u").alias("linked"), "v"), F.col("u") == F.col("linked"), "left")
     named = stored(named.select("key", "least", F.coalesce("v", "u").alias("root")), "overlap")
     firsts = named.groupBy("root").agg(F.min("least").alias("first"))
