@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from martkit.llm.common import map_rows
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 WORDS = re.compile(r"[^\W\d_]+")
 #: Words are parsed in pieces of at most so many bytes.
 PIECE = 64
@@ -149,7 +148,7 @@ def identify(docs: DataFrame, labelled: dict[str, str], text: str = "text", keep
     def run(batches: Iterator[dict]) -> Iterator[tuple]:
         automata = Automata(sources.value)
         for batch in batches:
-            texts = [t if t and names and LETTER.search(t) else None for t in batch["__text"]]
+            texts = [t if t and names and any(map(str.isalpha, t)) else None for t in batch["__text"]]
             langs, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
             rows = [i for i, t in enumerate(texts) if t]
             if rows:

@@ -93,7 +93,7 @@ def packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
 
     def run(key, table):
         rows = table.column("v").to_pylist()
-        width = max(map(len, rows))
+        width = max(1, *map(len, rows))
         values = np.zeros((len(rows), width), np.int64)
         for i, row in enumerate(rows):
             values[i, : len(row)] = row
