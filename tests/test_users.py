@@ -5,8 +5,10 @@ from pyspark.sql import Row
 
 from martkit.operators.merge import staged_merge, upsert_columns
 from martkit.plans import reference_sql, users
+from martkit.sources import read_table
 from martkit.sources.tables import ACTIVITY_LOG
-from tests.oracle import assert_same
+from martkit.streaming.log_stream import BatchStore
+from tests.oracle import assert_same, spark_rows
 
 JOBS = {
     "upsert_users_latest_level": users.upsert_users_latest_level_job,
@@ -14,7 +16,7 @@ JOBS = {
     "merge_users_changed_only": users.merge_users_changed_only_job,
     "changed_user_rows": users.changed_user_rows_job,
     "new_user_rows": users.new_user_rows_job,
-    "replay_daily_batches": users.replay_daily_batches_job,
+    "replay_daily_batches": lambda spark, base: users.replay_daily_batches(read_table(spark, base, "activity_log")),
     "user_level_history": users.user_level_history_job,
 }
 
@@ -29,6 +31,33 @@ def test_odd_rows(spark, odd, name):
     assert_same(JOBS[name](spark, odd), reference_sql(name), odd)
 
 
+def test_daily_files_are_applied_one_at_a_time_and_once(spark, sf0001, tmp_path):
+    log = read_table(spark, sf0001, "activity_log").where("log_file < 'log_data/2025/01/2025-01-07'")
+    state = str(tmp_path / "state")
+    users.apply_daily_files(log.where("log_file < 'log_data/2025/01/2025-01-04'"), state)
+    store = BatchStore(spark, f"{state}/users")
+    applied = dict(store.attempts)
+    day_two = spark_rows(store.version(1))
+    table = users.apply_daily_files(log, state)
+    assert spark_rows(table) == spark_rows(users.replay_daily_batches(log))
+    store = BatchStore(spark, f"{state}/users")
+    assert applied.items() < store.attempts.items() and spark_rows(store.version(1)) == day_two
+    files = set(tmp_path.rglob("*"))
+    assert spark_rows(users.apply_daily_files(log, state)) == spark_rows(table) and set(tmp_path.rglob("*")) == files
+
+
+def test_store_finds_its_batches_through_manifests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchStore, "GROUP", 2)
+    store = BatchStore(spark, str(tmp_path))
+    for i in range(5):
+        store.write(spark.createDataFrame([(i,)], "x int"), i)
+        store.write(spark.createDataFrame([(-1,)], "x int"), i)  # a retry changes nothing
+    again = BatchStore(spark, str(tmp_path))
+    assert again.attempts == store.attempts and len(again.attempts) == 5
+    assert sorted((r.batch_id, r.x) for r in again.read(before=4).collect()) == [(i, i) for i in range(4)]
+    assert again.latest_version().collect() == [(4,)] and again.version_before(3).collect() == [(2,)]
+
+
 def _log(spark, rows):
     # Made-up log lines for the test.
     base = {f.name: None for f in ACTIVITY_LOG.fields}
