@@ -89,11 +89,16 @@ class Vocabulary:
             size = F.length(word)
             # Every merge that could happen in the word, lowest rank first. A merge
             # only makes room for merges of higher rank, so one pass applies them all.
-            several = F.transform(
-                F.sequence(F.lit(1), size - 1),
-                lambda i: F.transform(F.sequence(F.lit(2), F.least(size - i + 1, F.lit(self.longest))), lambda n: merge(F.substring(word, i, n))),
+            def starting(rest: Column) -> Column:
+                sizes = F.sequence(F.lit(2), F.length(rest))
+                return F.array_compact(F.transform(sizes, lambda n: merge(F.substring(rest, 1, n))))
+
+            # Bytes are cut out at once, characters only by counting from the start.
+            several = let(
+                F.encode(word, "ISO-8859-1"),
+                lambda data: F.transform(F.sequence(F.lit(1), size - 1), lambda i: let(F.decode(F.substring(data, i, self.longest), "ISO-8859-1"), starting)),
             )
-            merges = F.array_sort(F.array_distinct(F.array_compact(F.flatten(several))))
+            merges = F.sort_array(F.array_distinct(F.flatten(several)))
             return F.aggregate(merges, F.translate(word, *self.bytes), lambda tokens, m: F.replace(tokens, F.substring(m, 2, 2), F.substring(m, 1, 1)))
 
         tokens = let(
