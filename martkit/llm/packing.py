@@ -2,18 +2,19 @@
 
 Documents are tokenised once per distinct word, not once per word. Only longer
 documents than a sequence are cut. The pieces are then dealt at random into
-groups; each group fills its bins best-fit, largest first, and improves them by
-local search: documents move, or change places one for one or two for one,
-between underfull bins whenever that raises the sum of squared fills. Fuller
-bins get fuller, emptier ones get emptier, until some are empty.
+groups; each group fills its bins best-fit and improves them by local search:
+documents move, or change places one for one or two for one, between underfull
+bins whenever that raises the sum of squared fills. Fuller bins get fuller,
+emptier ones get emptier, until some are empty.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left, insort
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,11 +24,9 @@ from pyspark.sql import functions as F
 from martkit.llm.common import map_rows, stored
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 #: Pieces packed together. A group leaves at most a bin or two underfull.
 GROUP = 30_000
-#: Underfull bins that the local search looks at, and its passes over them.
-OPEN_BINS, PASSES = 200, 10
 
 
 class WordIds:
@@ -88,6 +87,12 @@ class WordIds:
         return [b"".join([known[w] for w in text]) for text in words]
 
 
+@lru_cache(maxsize=1)
+def remembered_ids(tokenizer: str) -> WordIds:
+    """The tokenizer with the words it has seen, kept for a worker's next tasks."""
+    return WordIds(tokenizer)
+
+
 def pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Tokenise every text, add the token ``end`` and cut it into pieces of ``length``.
 
@@ -97,7 +102,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1, te
     last = int(end).to_bytes(4, "little")
 
     def run(batches: Iterator[dict]) -> Iterator[tuple]:
-        ids_of = WordIds(shipped.value)
+        ids_of = remembered_ids(shipped.value)
         for batch in batches:
             rows = []
             for key, ids in zip(batch["doc_id"], ids_of([(t or "").encode().split() for t in batch["__text"]])):
@@ -111,62 +116,118 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1, te
     return map_rows(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("__text")), run, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
-def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
-    """Bins of item numbers: each item, largest first, into the fullest bin that takes it."""
+def fewest_bins(sizes: list[int], capacity: int) -> list[list[int]]:
+    """Bins of item numbers: the better local search of two, from items as they come
+    and from the largest first. The second is ahead where few items fit a bin."""
+    largest_first = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    starts = (best_fit(sizes, capacity, order) for order in (range(len(sizes)), largest_first))
+    return min((improve(bins, sizes, capacity) for bins in starts), key=len)
+
+
+def best_fit(sizes: list[int], capacity: int, order: Iterable[int]) -> list[list[int]]:
+    """Bins of item numbers: each item, in ``order``, into the fullest bin that takes it."""
     bins: list[list[int]] = []
     room: list[tuple[int, int]] = []
-    for item in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        at = bisect_left(room, (sizes[item], -1))
+    for item in order:
+        size = sizes[item]
+        at = bisect_left(room, (size, -1))
         left, b = room.pop(at) if at < len(room) else (capacity, len(bins))
         if b == len(bins):
             bins.append([])
         bins[b].append(item)
-        if left > sizes[item]:
-            insort(room, (left - sizes[item], b))
+        if left > size:
+            insort(room, (left - size, b))
     return bins
 
 
+class Offers:
+    """Items that may move to a fuller bin, by size."""
+
+    def __init__(self) -> None:
+        self.sizes: list[int] = []
+        self.items: dict[int, set[int]] = {}
+
+    def add(self, item: int, size: int) -> None:
+        if size not in self.items:
+            insort(self.sizes, size)
+            self.items[size] = set()
+        self.items[size].add(item)
+
+    def remove(self, item: int, size: int) -> None:
+        self.items[size].remove(item)
+        if not self.items[size]:
+            del self.items[size], self.sizes[bisect_left(self.sizes, size)]
+
+    def largest(self, most: int) -> int:
+        """The largest size up to ``most``, or 0."""
+        at = bisect_right(self.sizes, most)
+        return self.sizes[at - 1] if at else 0
+
+
 def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[int]]:
-    """Local search over the emptiest bins; returns the bins that still hold items."""
+    """Local search over all underfull bins; returns the bins that still hold items.
+
+    Bins are filled up one after the other, the fullest first, from all bins after
+    them. These only lose by it, so every exchange raises the sum of squared fills.
+    Ends when a pass over the bins finds no exchange."""
+    held = [set(b) for b in bins]
     fill = [sum(sizes[i] for i in b) for b in bins]
-    under = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=fill.__getitem__)[:OPEN_BINS]
-    for _ in range(PASSES):
+    home = {i: b for b, items in enumerate(held) for i in items}
+    changed = True
+    while changed:
         changed = False
-        under = sorted((b for b in under if 0 < fill[b] < capacity), key=lambda b: -fill[b])
-        for place, full in enumerate(under):
-            for low in reversed(under[place + 1 :]):
-                gap = capacity - fill[full]
-                if not gap:
-                    break
-                if not fill[low] or fill[low] > fill[full]:
-                    continue
-                swap = best_swap(bins[full], bins[low], sizes, gap)
-                if swap:
-                    out, into = swap
-                    gain = sum(sizes[i] for i in into) - sum(sizes[i] for i in out)
-                    bins[full] = [i for i in bins[full] if i not in out] + list(into)
-                    bins[low] = [i for i in bins[low] if i not in into] + list(out)
-                    fill[full] += gain
-                    fill[low] -= gain
-                    changed = True
-        if not changed:
-            break
-    return [b for b in bins if b]
-
-
-def best_swap(full: list[int], low: list[int], sizes: list[int], gap: int):
-    """The exchange (out of full, into full) that fills most of ``gap``, or None.
-
-    Items of the emptier bin move over, alone or in pairs, for nothing or for one item."""
-    offers = sorted((sizes[a] + (sizes[b] if a != b else 0), a, b) for i, a in enumerate(low[:40]) for b in low[i:40])
-    totals = [o[0] for o in offers]
+        under = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: -fill[b])
+        offers = Offers()
+        for b in under:
+            for i in held[b]:
+                offers.add(i, sizes[i])
+        for b in under:
+            for i in held[b]:
+                offers.remove(i, sizes[i])
+            while fill[b] < capacity and (swap := best_swap(held[b], sizes, capacity - fill[b], offers)):
+                out, size = swap
+                item = next(iter(offers.items[size]))
+                low = home[item]
+                offers.remove(item, size)
+                for i in out:
+                    offers.add(i, sizes[i])
+                    home[i] = low
+                home[item] = b
+                held[b] = held[b].difference(out) | {item}
+                held[low] = held[low].union(out) - {item}
+                gain = size - sum(sizes[i] for i in out)
+                fill[b] += gain
+                fill[low] -= gain
+                changed = True
+    return [sorted(b) for b in held if b]
+
+
+def best_swap(full: set[int], sizes: list[int], gap: int, offers: Offers) -> tuple[tuple[int, ...], int] | None:
+    """The items that leave the bin ``full``, none, one or two, and the size of the one
+    that comes for them, such that most of ``gap`` is filled; None if nothing fills any."""
     best, swap = 0, None
-    for leaves, size in [((), 0), *(((i,), sizes[i]) for i in full[:40])]:
-        at = bisect_left(totals, gap + size + 1) - 1
-        if at >= 0 and totals[at] - size > best:
-            best = totals[at] - size
-            _, a, b = offers[at]
-            swap = leaves, (a,) if a == b else (a, b)
+    if size := offers.largest(gap):
+        best, swap = size, ((), size)
+    if best == gap:
+        return swap
+    by_size: dict[int, list[int]] = {}
+    for i in full:
+        by_size.setdefault(sizes[i], []).append(i)
+    for s, items in by_size.items():
+        gain = offers.largest(gap + s) - s
+        if gain > best:
+            best, swap = gain, ((items[0],), gain + s)
+            if best == gap:
+                return swap
+    # A bin has few different sizes, however many items, so few pairs.
+    different = list(by_size)
+    for k, s in enumerate(different):
+        for t in different[k:]:
+            gain = offers.largest(gap + s + t) - s - t
+            if gain > best and (s != t or len(by_size[s]) > 1):
+                best, swap = gain, ((by_size[s][0], by_size[t][-1]), gain + s + t)
+                if best == gap:
+                    return swap
     return swap
 
 
@@ -182,7 +243,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("row", ignore_index=True)
         sizes = rows["length"].tolist()
-        bins = improve(best_fit(sizes, capacity), sizes, capacity)
+        bins = fewest_bins(sizes, capacity)
         order = np.concatenate([np.array(b) for b in bins])
         number = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
         filled = np.cumsum(rows["length"].to_numpy()[order])
@@ -193,6 +254,8 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     small = keyed.where(F.col("length") < capacity)
     group = F.pmod(F.xxhash64("__row"), F.lit(groups)).alias("group")
-    placed = small.select(F.col("__row").alias("row"), "length", group).groupBy("group").applyInPandas(run, "row bigint, sequence_id bigint, offset bigint")
+    # The number of tasks is given, since a group is few bytes but much work.
+    dealt = small.select(F.col("__row").alias("row"), "length", group).repartition(groups, "group")
+    placed = dealt.groupBy("group").applyInPandas(run, "row bigint, sequence_id bigint, offset bigint")
     packed = small.join(placed, F.col("__row") == F.col("row")).select(*pieces.columns, "sequence_id", "offset")
     return full.unionAll(packed)
