@@ -4,7 +4,8 @@ E-mail, IP, card and phone numbers of the usual formats are found directly.
 They are the seeds of a bootstrap: the words around them become patterns, and
 the patterns point at further identifiers (runs of digits, words with digits or
 an @) that no format describes. Spark scores patterns by their trusted instances and instances
-by their patterns in turns, and spans in high-confidence contexts are added.
+by their patterns in turns: what one turn finds teaches the next one new patterns.
+Spans in high-confidence contexts are added.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ OPENING = "\x20\t\n\r\x0b\x0c\"'(<["
 LETTER = re.compile(r"[^\W\d_]")
 #: Characters on each side of a span that its patterns are taken from.
 AROUND = 80
-#: A pattern counts once so many different seeds stood in it.
+#: A pattern counts once so many different trusted identifiers stood in it.
 SUPPORT = 3
 #: Least share of trusted instances of a pattern that may add spans.
 CONFIDENCE = 0.6
@@ -122,24 +123,29 @@ def mentions(text: str | None) -> tuple[list, list]:
 
 
 def scored_patterns(near: DataFrame) -> DataFrame:
-    """Confident (pattern, kind) pairs of the pattern-instance graph.
-
-    ``near`` holds pattern, instance and kind (-1: unknown). A pattern's score is
-    the mean trust in its instances, where seeds count 1; an unknown instance is
-    trusted as much as its best pattern of enough seeds. ``TURNS`` turns of both."""
-    edges = near.groupBy("pattern", "instance").agg(F.max("kind").alias("kind"))
-    known = edges.where("kind >= 0").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
-    kinds = known.groupBy("pattern").agg(F.max_by("kind", F.struct("seeds", -F.col("kind"))).alias("own"), F.max("seeds").alias("seeds"))
-    graph = edges.join(kinds.where(F.col("seeds") >= SUPPORT), "pattern")
-    graph = stored(graph, "contexts")
-    trusted = F.when(F.col("kind") == F.col("own"), 1.0).otherwise(0.0)
-    scores = graph.groupBy("pattern", "own").agg(F.avg(trusted).alias("score"))
-    for _ in range(TURNS - 1):
-        trust = graph.where("kind < 0").join(scores.select("pattern", "score"), "pattern").groupBy("instance", "own").agg(F.max("score").alias("trust"))
-        again = graph.join(trust, ["instance", "own"], "left")
-        value = F.when(F.col("kind") == F.col("own"), 1.0).when(F.col("kind") < 0, F.coalesce("trust", F.lit(0.0))).otherwise(0.0)
-        scores = stored(again.groupBy("pattern", "own").agg(F.avg(value).alias("score")), "contexts")
-    return scores.where(F.col("score") >= CONFIDENCE).select("pattern", F.col("own").alias("kind"))
+    """Confident patterns of the pattern-instance graph: pattern, kind and score.
+
+    ``near`` holds pattern, instance and kind (-1: unknown). Seeds are trusted fully,
+    and an unknown instance as much as its best confident pattern of the turn before,
+    whose kind it takes. A pattern's score is the trust in its instances of its
+    commonest kind by the number of all its instances."""
+    edges = stored(near.groupBy("pattern", "instance").agg(F.max("kind").alias("kind")), "contexts")
+    known = edges.select("pattern", F.when(F.col("kind") >= 0, F.col("kind")).alias("own"), F.lit(1.0).alias("trust"))
+    for turn in range(TURNS):
+        if turn:
+            best = F.max(F.struct("score", (-F.col("kind")).alias("kind"))).alias("best")
+            found = edges.where("kind < 0").select("pattern", "instance").join(scores, "pattern").groupBy("instance").agg(best)
+            found = found.select("instance", F.col("best.score").alias("score"), (-F.col("best.kind")).alias("found"))
+            seed = F.col("kind") >= 0
+            known = edges.join(found, "instance", "left").select(
+                "pattern", F.when(seed, F.col("kind")).otherwise(F.col("found")).alias("own"), F.when(seed, 1.0).otherwise(F.col("score")).alias("trust")
+            )
+        kinds = known.groupBy("pattern", "own").agg(F.count("*").alias("n"), F.sum("trust").alias("trust"))
+        top = F.max(F.when(F.col("own").isNotNull(), F.struct("trust", (-F.col("own")).alias("kind"), "n"))).alias("top")
+        patterns = kinds.groupBy("pattern").agg(F.sum("n").alias("instances"), top)
+        scores = patterns.where(F.col("top.n") >= SUPPORT).select("pattern", (-F.col("top.kind")).alias("kind"), (F.col("top.trust") / F.col("instances")).alias("score"))
+        scores = stored(scores.where(F.col("score") >= CONFIDENCE), "contexts")
+    return scores
 
 
 SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
@@ -149,7 +155,7 @@ def find(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",
     """Personal data of every text.
 
     Returns the ``keep`` columns, ``base`` (spans of known formats) and ``spans``
-    (those and the spans that contexts added), both sorted arrays of (start, kind,
+    (those and the spans that contexts added, each of one kind), both sorted arrays of (start, kind,
     end): positions in code points, the end exclusive, the kind a place in
     ``KINDS``. Both are empty for null, empty and harmless texts. Repeated rows
     stay repeated."""
@@ -170,8 +176,9 @@ def find(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",
     near = rows.select("__row", F.explode("near").alias("n")).select("__row", "n.*").withColumn("pattern", F.explode("patterns")).drop("patterns")
     confident = scored_patterns(near.select("pattern", "instance", "kind"))
     added = (
-        near.where("kind < 0").drop("kind").join(confident, "pattern").groupBy("__row")
-        .agg(F.collect_set(F.struct("start", F.col("kind").cast("int").alias("kind"), "end")).alias("added"))
+        near.where("kind < 0").drop("kind").join(confident, "pattern")
+        .groupBy("__row", "start", "end").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
+        .groupBy("__row").agg(F.collect_list(F.struct("start", F.col("kind").cast("int").alias("kind"), "end")).alias("added"))
         .withColumnRenamed("__row", "__added_row")
     )
     return rows.join(added, F.col("__row") == F.col("__added_row"), "left").select(
