@@ -7,7 +7,7 @@ bytes the text costs c * log2(n) bits, so languages with more labelled text
 have no advantage. The cheapest language wins.
 
 Phrases never cross a word boundary, so all words of a batch are parsed side by
-side, one byte of each at a time.
+side, one byte of each at a time. The few longest are finished one by one.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from martkit.llm.common import map_rows
 
 UNDETERMINED = "und"
 WORDS = re.compile(r"[^\W\d_]+")
-#: Words are parsed in pieces of at most so many bytes.
-PIECE = 64
+#: Fewer words than this are not worth parsing side by side.
+FEW = 64
+#: Characters that one labelled document adds at most, from a place chosen by hash.
+PASSAGE = 2000
 
 
 class Automata:
@@ -77,6 +79,19 @@ class Automata:
                 table[state * self.width + symbol] = target
         return table
 
+    def _finish(self, table: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, state: np.ndarray, count: np.ndarray) -> None:
+        """Parse the rest of the first words, from ``starts`` to ``ends``."""
+        moves, width = memoryview(table), self.width
+        for i, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
+            at, phrases = int(state[i]), 0
+            for symbol in symbols[start:end].tolist():
+                following = moves[at * width + symbol]
+                if not following:
+                    following = moves[symbol]
+                    phrases += (at != 0) + (following == 0)
+                at = following
+            state[i], count[i] = at, count[i] + phrases
+
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases per text (rows) and language (columns)."""
         encoded = [t.lower().encode() for t in texts]
@@ -84,10 +99,6 @@ class Automata:
         inside = np.concatenate(([False], symbols != 0, [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, sizes = edges[::2], edges[1::2] - edges[::2]
-        pieces = -(-sizes // PIECE)
-        part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts = np.repeat(starts, pieces) + part * PIECE
-        sizes = np.minimum(np.repeat(sizes, pieces) - part * PIECE, PIECE)
         longest_first = np.argsort(-sizes, kind="stable")
         starts, sizes = starts[longest_first] - 1, sizes[longest_first] + 2
         ends = np.cumsum([len(t) + 1 for t in encoded])
@@ -98,6 +109,9 @@ class Automata:
             state = np.zeros(len(starts), np.int64)
             count = np.zeros(len(starts), np.int64)
             for j, m in enumerate(active):
+                if m < FEW:
+                    self._finish(table, symbols, starts[:m] + j, starts[:m] + sizes[:m], state, count)
+                    break
                 symbol = symbols[starts[:m] + j]
                 following = table[state[:m] * self.width + symbol]
                 ended = np.flatnonzero(following == 0)
@@ -114,17 +128,19 @@ def labelled_text(
 ) -> dict[str, str]:
     """Up to ``characters`` of labelled text of each language.
 
-    The rows are picked by a hash of ``order``: counts per language give the
-    share of rows that is needed, so no task holds all rows of a language."""
+    Rows are picked by a hash of ``order``: counts per language give the share of
+    rows that is needed, so no task holds all rows of a language. A row adds a
+    passage of up to ``PASSAGE`` characters, which may lie anywhere in its text."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    have = known.groupBy(F.col(lang).alias("lang")).agg(
-        F.sum(F.least(F.length(text), F.lit(2000))).alias("size")
-    )
+    length = F.length(text)
+    have = known.groupBy(F.col(lang).alias("lang")).agg(F.sum(F.least(length, F.lit(PASSAGE))).alias("size"))
     share = F.lit(2.0 * characters) / F.col("size")
     point = F.pmod(F.xxhash64(F.col(order)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    begin = 1 + F.pmod(F.xxhash64(F.col(order), F.lit("begin")), F.greatest(length - PASSAGE + 1, F.lit(1))).cast("int")
     rows = (
-        known.select(F.col(lang).alias("lang"), point.alias("point"), F.substring(text, 1, 2000).alias("text"))
-        .join(have, "lang")
+        known.select(F.col(lang).alias("lang"), point.alias("point"), F.substring(text, begin, F.lit(PASSAGE)).alias("text"))
+        # One row per language, and the caller holds text of each in memory.
+        .join(F.broadcast(have), "lang")
         .where(F.col("point") < share)
         .select("lang", "point", "text")
     )
