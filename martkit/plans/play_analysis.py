@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.functions import from_epoch_millis
+from martkit.functions import from_epoch_millis, is_blank
 from martkit.operators.merge import first_and_last
 from martkit.plans.listening import EVENT_KEY, PLAY_ORDER, listener, one_line_per_event, plays, with_user_id
 from martkit.session import new_run_dir, use_utc
@@ -19,6 +19,8 @@ from martkit.sources import read_table
 SLICE = 500
 #: Weeks in one word of a listener's calendar.
 WORD = 64
+#: Milliseconds of an account's time that are put in order together.
+SHARED_SLICE = 86_400_000
 
 
 def recovered_catalog_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -120,6 +122,48 @@ def listening_by_gender_and_plan(stored_plays: DataFrame, users: DataFrame) -> D
     )
 
 
+def accounts_in_shared_use(log: DataFrame) -> DataFrame:
+    """Users with two or more sessions running at one moment, a sign of shared logins.
+
+    A session runs from its first to its last play. Its start and end are put in order
+    within slices of a day, so that an account with very many sessions spreads over
+    tasks; sums per slice say how many sessions run into it and when the next begins."""
+    lines = with_user_id(plays(log).select("userId", "sessionId", "ts")).where("user_id is not null and ts is not null")
+    sessions = lines.groupBy("user_id", "sessionId").agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+    # At one moment, sessions start before others end: they share that moment.
+    edges = F.array(F.struct(F.col("start").alias("ts"), F.lit(1).alias("change")), F.struct(F.col("end").alias("ts"), F.lit(-1).alias("change")))
+    marks = sessions.select("user_id", F.inline(edges)).withColumn("slice", F.floor(F.col("ts") / SHARED_SLICE))
+    at = F.struct("ts", (-F.col("change")).alias("kind"))
+    slices = marks.groupBy("user_id", "slice").agg(F.sum("change").alias("change"), F.min(at).alias("first"))
+    order = Window.partitionBy("user_id").orderBy("slice")
+    into = slices.select("user_id", "slice", (F.sum("change").over(order) - F.col("change")).alias("before"), F.lead("first").over(order).alias("later"))
+    within = Window.partitionBy("user_id", "slice").orderBy("ts", F.desc("change"))
+    ordered = marks.select(
+        "user_id", "slice", "ts", "change", F.sum("change").over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("running"), F.lead(at).over(within).alias("next")
+    )
+    known = ordered.join(into, ["user_id", "slice"]).select(
+        "user_id", "ts", "change", (F.col("running") + F.col("before")).alias("running"), F.coalesce("next", "later").alias("next")
+    )
+    # A session is alone if none runs at its start and the next thing to happen is its end.
+    alone = (F.col("change") == 1) & (F.col("running") == 1) & (F.col("next.kind") == 1)
+    per_user = known.groupBy("user_id").agg(
+        F.count_if(F.col("change") == 1).alias("sessions"),
+        F.count_if((F.col("change") == 1) & ~alone).alias("overlapping"),
+        F.max("running").alias("most_at_once"),
+        F.sum(F.when(F.col("running") >= 2, F.col("next.ts") - F.col("ts")).otherwise(0)).alias("shared_ms"),
+    )
+    return per_user.where("most_at_once >= 2")
+
+
+def plays_by_location(log: DataFrame) -> DataFrame:
+    """Plays and listeners per month and listener location; blank locations count as unknown."""
+    lines = one_line_per_event(plays(log).select(*EVENT_KEY, "log_file", "userId", "location"))
+    place = F.when(~is_blank("location"), F.col("location")).alias("location")
+    month = F.to_date(F.date_trunc("month", from_epoch_millis("ts"))).alias("month")
+    each = lines.groupBy(month, place, listener("userId").alias("listener")).agg(F.count("*").alias("plays"))
+    return each.groupBy("month", "location").agg(F.sum("plays").alias("plays"), F.count("listener").alias("listeners"))
+
+
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, base_dir, "activity_log")
@@ -137,6 +181,14 @@ def listener_retention_by_week_job(spark: SparkSession, base_dir: str) -> DataFr
     return listener_retention_by_week(_log(spark, base_dir))
 
 
+def accounts_in_shared_use_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts_in_shared_use(_log(spark, base_dir))
+
+
+def plays_by_location_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return plays_by_location(_log(spark, base_dir))
+
+
 def listening_by_gender_and_plan_job(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
     """Store both tables, in ``buckets`` parts (the shuffle partition count if not
     given), and report from them."""

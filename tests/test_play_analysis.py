@@ -15,6 +15,8 @@ JOBS = {
     "recovered_catalog_matches": play_analysis.recovered_catalog_matches_job,
     "songs_played_next": play_analysis.songs_played_next_job,
     "listener_retention_by_week": play_analysis.listener_retention_by_week_job,
+    "accounts_in_shared_use": play_analysis.accounts_in_shared_use_job,
+    "plays_by_location": play_analysis.plays_by_location_job,
     "listening_by_gender_and_plan": play_analysis.listening_by_gender_and_plan_job,
 }
 
@@ -40,6 +42,20 @@ def plays(spark, rows):
     return spark.createDataFrame([tuple((base | dict(zip(keys, r)))[f.name] for f in ACTIVITY_LOG.fields) for r in rows], ACTIVITY_LOG)
 
 
+@pytest.mark.parametrize("slice", [10, 1000])
+def test_sessions_that_share_a_moment(spark, monkeypatch, slice):
+    monkeypatch.setattr(play_analysis, "SHARED_SLICE", slice)
+    runs = {
+        "1": [(0, 50), (50, 60), (70, 70)],  # two touch, one is apart
+        "2": [(0, 100), (20, 30), (25, 90), (200, 210)],
+        "3": [(0, 10), (11, 20)],
+        "4": [(5, 5), (5, 5)],
+    }
+    rows = [(u, 10 * int(u) + k, i, t, "T", 1.0) for u, of in runs.items() for k, run in enumerate(of) for i, t in enumerate(run)]
+    found = {tuple(r) for r in play_analysis.accounts_in_shared_use(plays(spark, rows + rows[:3])).collect()}
+    assert found == {(1, 3, 2, 2, 0), (2, 4, 3, 3, 70), (4, 2, 2, 2, 0)}
+
+
 def test_nearest_record_wins_and_ties_go_to_the_smaller_id(spark):
     record = dict.fromkeys(f.name for f in SONG_CATALOG.fields) | {"artist_name": "A "}
     made_up = [("S3", " T", 90.0), ("S2", "T", 110.0), ("S9", "T", 110.0), ("S1", "T", 300.0), ("S0", "t", 100.0), ("S5", "U", 1.0)]
