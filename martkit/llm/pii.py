@@ -192,6 +192,11 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def counted(spans: Column, kind: int) -> Column:
+    """How many of the spans have the kind at this place in ``KINDS``."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def redact(found: DataFrame, text: str = "text") -> DataFrame:
     """Replace each of ``spans`` in ``text`` by its kind in angle brackets.
 

@@ -47,7 +47,7 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data of every document, by kind and place."""
     found = pii.find(read(spark, base_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
+    counts = [pii.counted(F.col("base"), k).alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("base")), 256).alias("base_sha256"), pii.listed(F.col("spans")).alias("spans"))
 
 

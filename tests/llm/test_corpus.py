@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from martkit.llm import bpe, language, packing, pii, quality, rules, scoring, search, sharding, simhash
+from martkit.llm import bpe, language, packing, pii, quality, queries, rules, scoring, search, sharding, simhash
 
 WORD = r"[^\x20\x09-\x0D]+"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -208,6 +208,14 @@ def test_personal_data(docs, texts):
     assert pii.find(empty(docs)).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up identifiers.
+    rows = [(1, "a@b.org c@d.org e@f.org 10.0.0.1 10.0.0.2 +1 555 010 1000"), (2, "4111 1111 1111 1111"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, found)) == [(1, 3, 2, 0, 1), (2, 0, 0, 1, 0), (3, 0, 0, 0, 0)]
+
+
 def test_contexts_reveal_identifiers(spark):
     # Made-up phone numbers after the same two words; one of them has no known format.
     rows = [(i, f"some text {i} please call +1 555 010 {1000 + i} today") for i in range(9)] + [(9, "please call 555-0199-22 today"), (10, "room 555-0199-23 today")]
