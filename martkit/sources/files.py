@@ -20,7 +20,7 @@ def read_json_tree(
     schema: T.StructType,
     file_column: str | None = "source_file",
 ) -> DataFrame:
-    """Read every ``*.json`` file below ``root`` (any depth) as JSON lines.
+    """Read every ``*.json`` or ``*.json.gz`` file below ``root`` (any depth) as JSON lines.
 
     A song file with several records, or a log file with one event per line,
     yields one row per record. ``file_column`` keeps the path of each row's
@@ -29,7 +29,7 @@ def read_json_tree(
     df = (
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
+        .option("pathGlobFilter", "*.json{,.gz}")
         .json(root)
     )
     if file_column:

@@ -1,5 +1,6 @@
 """File readers and writers, by round trips through new folders."""
 
+import gzip
 import json
 import os
 
@@ -32,6 +33,14 @@ def test_json_tree_reads_nested_and_multi_record_files(spark, tmp_path):
     assert df.select(F.count_distinct("source_file")).first()[0] == 2
 
 
+def test_json_tree_reads_compressed_files(spark, tmp_path):
+    _write(f"{tmp_path}/songs/one.json", json.dumps({"song_id": "S1"}) + "\n")
+    with gzip.open(f"{tmp_path}/songs/two.json.gz", "wt") as fh:
+        fh.write(json.dumps({"song_id": "S2"}) + "\n")
+    rows = read_json_tree(spark, f"{tmp_path}/songs", SONG_CATALOG).collect()
+    assert sorted(r.song_id for r in rows) == ["S1", "S2"]
+
+
 def test_json_staging_by_name_and_by_mapping(spark, tmp_path):
     _write(f"{tmp_path}/log/2025-01-01-events.json",
            json.dumps({"userId": "39", "ts": 1, "Extra": "x"}) + "\n" + json.dumps({"UserId": "40", "ts": 2}) + "\n")
