@@ -96,14 +96,20 @@ class BatchStore:
     def committed(self, batch_id: int) -> bool:
         return batch_id in self.attempts
 
-    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-        """Write one batch's output unless that batch is already committed."""
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = (), gather: bool = True) -> None:
+        """Write one batch's output unless that batch is already committed.
+
+        Rows are first gathered by ``partition_by``, for few files in each of many
+        folders; without ``gather`` they are written where they are, which moves
+        nothing and suits wide rows in few folders."""
         if self.committed(batch_id):
             return
         attempt = "a" + uuid.uuid4().hex
         if not partition_by:
             self._schemas = {batch_id: df.schema}  # spares the next reader a look into the files
-        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+        if partition_by and gather:
+            df = df.hint("rebalance", *partition_by)
+        writer = df.write.partitionBy(*partition_by)
         writer.mode("errorifexists").parquet(f"{self.root}/data/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
         group = batch_id // self.GROUP
         record = self.spark.range(0, 1, 1, 1).select(F.lit(attempt).alias(ATTEMPT))

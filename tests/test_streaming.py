@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martkit.plans import listening
 from martkit.sources.tables import ACTIVITY_LOG, SONG_CATALOG
 from martkit.streaming import jobs
+from martkit.streaming.log_stream import BatchStore
 
 
 def _rows(day, items):
@@ -135,3 +136,21 @@ def test_constraints_report(spark):
     df = spark.createDataFrame([(1, "a"), (1, None), (2, "x" * 300)], "k int, s string")
     got = {r.check: r.observed for r in check_constraints(df, "t", ["k"], ["s"], {"s": 256}).collect()}
     assert got == {"unique_key": 1, "required:s": 1, "width:s": 1}
+
+
+def test_new_plays_move_each_line_once(spark, tmp_path):
+    # Made-up log lines: a play loaded before, a new one in two files, and one without a time.
+    keys = BatchStore(spark, str(tmp_path / "keys"))
+    loaded = spark.createDataFrame([Row(**r) for r in _rows(1, DAY1[:1])], ACTIVITY_LOG)
+    jobs._new_plays(spark, loaded, keys, 0, ["song"]).unpersist()
+    lines = _rows(2, DAY1[:2] + [("3", 30, 0, None, "free", "T3")]) + _rows(3, DAY1[1:2])
+    found = jobs._new_plays(spark, spark.createDataFrame([Row(**r) for r in lines], ACTIVITY_LOG), keys, 1, ["song", "log_file"])
+    assert sorted((r.song, r.log_file[-20:-12]) for r in found.collect()) == [("T2", "25-01-02"), ("T3", "25-01-02")]
+    assert "LeftAnti" not in found._jdf.queryExecution().analyzed().toString()
+    found.unpersist()
+
+
+def test_rows_are_written_where_they_are(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path / "facts"))
+    store.write(spark.range(0, 40, 1, 4).withColumn("year", F.col("id") % 2), 0, ["year"], gather=False)
+    assert len(store.read().inputFiles()) == 8 and store.read().count() == 40
