@@ -1,30 +1,27 @@
-"""Byte-level BPE: text to token ids and back, with Spark's array functions.
+"""Byte-level BPE: text to token ids and back.
 
-A word starts as its bytes, one token each. The merges that could happen in it are
-folded over it in the order of their ranks; each joins all neighbours that it names.
-A token is held as one character, so a merge is a string of three: the new token and
-the two that it joins. The merges are a literal in the plan: an array of small maps
-from a token's bytes (as Latin-1 characters), one of which is chosen by a hash, since
-Spark searches a map from its start. Decoding concatenates the tokens' bytes.
+A word starts as its bytes, one token each. The neighbours that form the token of
+lowest rank are merged until none form a token.
 
-Frequent words are encoded once and sent to every worker, which replaces them in the
-texts; rare ones are encoded in the row where they stand, so texts are never shuffled.
+Each task encodes a word once and remembers it, so texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import base64
-import json
+import hashlib
 import re
 from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import repeat
+from operator import add
 
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.common import map_rows, most_frequent, stored
+from martkit.llm.common import map_rows, ship
 
-#: White space in the sense of Unicode, for a character class of Java and Python.
+#: White space in the sense of Unicode, for a character class.
 SPACE = r"\x09-\x0D\x20\x85\xA0  -     　"
 #: How text is split before merging: contractions, letters, digits and other
 #: marks with up to one space before them, and white space.
@@ -35,18 +32,21 @@ PATTERN = (
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 DOUBLE_SPACE = re.compile(f"[{SPACE}][{SPACE}]")
 PLAIN = re.compile(r"( ?[^\W\d_]+)([.,!?;:]*)\Z")
-MAPS = 16384
 #: Character that stands for the token of rank 0.
 FIRST = 0x10000
-#: Words sent to every worker, and those it remembers besides.
-FREQUENT, REMEMBERED = 250_000, 200_000
+#: Stands for the rank of no token.
+NONE = 1 << 62
+#: Most bytes of a word whose merges are searched for one by one.
+SHORT = 100
+#: Words, with the marks around them, that a task remembers at once.
+REMEMBERED = 600_000
 
 
 def last_merge(ranks: dict[str, int], token: str) -> tuple[int, ...]:
     """Ranks of the two tokens that ``token`` is merged from; none for a single byte."""
     parts, reached = list(token), -1
     while len(parts) > 2:
-        rank, at = min((ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        rank, at = min((ranks.get(a + b, NONE), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
         reached = max(reached, rank)
     if reached >= ranks[token]:
@@ -62,72 +62,49 @@ class Vocabulary:
 
     def __init__(self, ranks: str):
         pairs = [line.split() for line in ranks.splitlines() if line.strip()]
-        tokens = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in pairs}
-        maps: list[dict] = [{} for _ in range(MAPS)]
-        for token, rank in tokens.items():
-            number = xxhash.xxh64_intdigest(token.encode(), 42)
-            maps[(number - (number >> 63 << 64)) % MAPS][token] = "".join(chr(FIRST + r) for r in (rank, *last_merge(tokens, token)))
-        self.merges = F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")
-        single = sorted(t for t in tokens if len(t) == 1)
-        self.bytes = "".join(single), "".join(chr(FIRST + tokens[t]) for t in single)
-        self.longest = max(map(len, tokens), default=1)
-        by_rank = [""] * (max(tokens.values(), default=0) + 1)
-        for token, rank in tokens.items():
-            by_rank[rank] = token
-        self.tokens = F.from_json(F.lit(json.dumps(by_rank)), "array<string>")
-
-    def encode(self, words: Column) -> Column:
-        """Token ids of each of ``words``, which are matches of the pattern."""
-        # The literal stands in the plan once: each copy would be sent to every task.
-        return let(self.merges, lambda merges: F.transform(words, lambda w: self._encode(merges, w)))
-
-    def _encode(self, maps: Column, word: Column) -> Column:
-        def merge(token: Column) -> Column:
-            return F.element_at(F.get(maps, F.pmod(F.xxhash64(token), F.lit(MAPS)).cast("int")), token)
-
-        def folded(word: Column) -> Column:
-            size = F.length(word)
-            # Every merge that could happen in the word, lowest rank first. A merge
-            # only makes room for merges of higher rank, so one pass applies them all.
-            def starting(rest: Column) -> Column:
-                sizes = F.sequence(F.lit(2), F.length(rest))
-                return F.array_compact(F.transform(sizes, lambda n: merge(F.substring(rest, 1, n))))
-
-            # Bytes are cut out at once, characters only by counting from the start.
-            several = let(
-                F.encode(word, "ISO-8859-1"),
-                lambda data: F.transform(F.sequence(F.lit(1), size - 1), lambda i: let(F.decode(F.substring(data, i, self.longest), "ISO-8859-1"), starting)),
-            )
-            merges = F.sort_array(F.array_distinct(F.flatten(several)))
-            return F.aggregate(merges, F.translate(word, *self.bytes), lambda tokens, m: F.replace(tokens, F.substring(m, 2, 2), F.substring(m, 1, 1)))
-
-        tokens = let(
-            F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"),
-            lambda w: let(merge(w), lambda whole: F.when(whole.isNotNull(), F.substring(whole, 1, 1)).otherwise(folded(w))),
-        )
-        return F.transform(F.split(tokens, ""), lambda token: F.ascii(token) - FIRST)
-
-    def decode(self, several: Column) -> Column:
-        """The bytes that each of ``several`` arrays of token ids stands for."""
-        return let(
-            self.tokens,
-            lambda tokens: F.transform(several, lambda ids: F.encode(F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), ""), "ISO-8859-1")),
-        )
-
-
-def let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def coded(vocabulary: Vocabulary, words: Column) -> Column:
-    """Each word's ids as text, and the text that they decode to."""
-    return let(
-        vocabulary.encode(words),
-        lambda ids: F.zip_with(
-            ids, vocabulary.decode(ids), lambda i, d: F.struct(F.array_join(i.cast("array<string>"), " ").alias("ids"), d.cast("string").alias("decoded"))
-        ),
-    )
+        self.ranks = tokens = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in pairs}
+        self.bytes = {rank: token.encode("latin-1") for token, rank in tokens.items()}
+        self.single = {ord(token): chr(FIRST + rank) for token, rank in tokens.items() if len(token) == 1}
+        self.halves = {chr(FIRST + r): "".join(chr(FIRST + h) for h in last_merge(tokens, t)) for t, r in tokens.items() if len(t) > 1}
+        self.merged = {halves: token for token, halves in self.halves.items()}
+
+    def encode(self, word: str) -> list[int]:
+        """Token ids of a word, which is a match of the pattern."""
+        data = word.encode().decode("latin-1")
+        return self._short(data) if len(data) <= SHORT else self._long(data)
+
+    def _short(self, word: str) -> list[int]:
+        rank, parts = self.ranks.get, list(word)
+        ranks = list(map(rank, map(add, word, word[1:]), repeat(NONE)))
+        while ranks and (least := min(ranks)) < NONE:
+            i = ranks.index(least)
+            parts[i] = joined = parts[i] + parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + joined, NONE)
+            if i < len(ranks):
+                ranks[i] = rank(joined + parts[i + 1], NONE)
+        return [self.ranks[p] for p in parts]
+
+    def _long(self, word: str) -> list[int]:
+        """Applies each merge to the whole word at once. A token is held as one
+        character, so a merge replaces a string of two by one."""
+        tokens = word.translate(self.single)
+        # A merge only makes room for merges of higher rank.
+        waiting = sorted(set(filter(None, map(self.merged.get, map(add, tokens, tokens[1:])))))
+        while waiting:
+            token = heappop(waiting)
+            parts = tokens.split(self.halves[token])
+            if len(parts) > 1:
+                tokens = token.join(parts)
+                near = {(p[-1:] or token) + token for p in parts[:-1]} | {token + (p[:1] or token) for p in parts[1:]}
+                for pair in filter(self.merged.__contains__, near):
+                    heappush(waiting, self.merged[pair])
+        return [ord(token) - FIRST for token in tokens]
+
+    def decode(self, ids: list[int]) -> bytes:
+        """The bytes that token ids stand for."""
+        return b"".join([self.bytes[i] for i in ids])
 
 
 def units(text: str) -> list[str]:
@@ -146,84 +123,44 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", keep: tuple[st
     counts as empty; special tokens are ordinary text."""
     import regex
 
-    vocabulary = Vocabulary(ranks)
-    pattern = regex.compile(PATTERN)
-    match = F.explode(F.regexp_extract_all(F.col(text), F.lit(PATTERN), F.lit(0)))
-    counts = stored(docs.select(match.alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word_counts")
-    tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
-    once = most_frequent(counts, FREQUENT).repartition(tasks, "word").select("word", F.explode(coded(vocabulary, F.array("word"))).alias("x"))
-    table = {}
-    for batch in once.select("word", "x.*").toArrow().to_batches(10_000):
-        for word, ids, decoded in zip(*(column.to_pylist() for column in batch.columns)):
-            table[word] = (ids, word if word == decoded else decoded)  # equal texts share their memory
-    known = docs.sparkSession.sparkContext.broadcast(table)
-    del table
+    shipped, pattern = ship(docs.sparkSession, Vocabulary(ranks)), regex.compile(PATTERN)
     types = dict(docs.select(*keep).dtypes)
     kept = ", ".join(f"`{k}` {types[k]}" for k in keep)
 
     def matches(unit: str) -> list[str]:
         plain = PLAIN.match(unit)
-        return [p for p in plain.groups() if p] if plain else pattern.findall(unit)
-
-    def joined(parts: list[tuple]) -> tuple:
-        """Several codes as one; nulls if there are none."""
-        ids, decoded = zip(*parts) if parts else ((), ())
-        return (" ".join(ids), "".join(decoded)) if parts else (None, None)
+        return [p for p in plain.groups() if p] if plain and plain[1].lstrip(" ").isalpha() else pattern.findall(unit)
+
+    def run(batches: Iterator[dict]) -> Iterator[tuple]:
+        vocabulary = shipped()
+        # By unit: decimal ids, and the bytes that they decode to.
+        numbers: dict[str, bytes] = {}
+        decoded: dict[str, bytes] = {}
+
+        def remember(unit: str, parts: list[str]) -> None:
+            for part in parts:
+                if part not in numbers:
+                    ids = vocabulary.encode(part)
+                    numbers[part], decoded[part] = " ".join(map(str, ids)).encode(), vocabulary.decode(ids)
+            if len(parts) > 1:
+                numbers[unit], decoded[unit] = b" ".join([numbers[p] for p in parts]), b"".join([decoded[p] for p in parts])
 
-    def looked_up(batches: Iterator[dict]) -> Iterator[tuple]:
-        frequent, seen = known.value, {}
         for batch in batches:
-            rare, ids, decoded = [], [], []
+            sizes, digests = [], []
             for value in batch["__text"]:
-                if len(seen) > REMEMBERED:
-                    seen = {}
                 own = units(value)
-                codes = list(map(frequent.get, own))
-                words, runs, run, at = [], [], [], 0
-                for gap in [i for i, code in enumerate(codes) if code is None]:
-                    run += codes[at:gap]
-                    at = gap + 1
-                    unit = own[gap]
-                    if unit in seen:
-                        run.append(seen[unit])
-                        continue
-                    several = [(p, frequent.get(p)) for p in matches(unit)]
-                    if all(code for _, code in several):
-                        seen[unit] = joined([code for _, code in several])
-                        run.append(seen[unit])
-                        continue
-                    for word, code in several:
-                        if code:
-                            run.append(code)
-                        else:
-                            words.append(word)
-                            runs.append(joined(run))
-                            run = []
-                runs.append(joined(run + codes[at:]))
-                rare.append(words)
-                ids.append([r[0] for r in runs])
-                decoded.append([r[1] for r in runs])
-            yield [*(batch[k] for k in keep), rare, ids, decoded]
-
-    def filled(runs: str, rare: Column, field: str, between: str) -> Column:
-        """The runs with the rare words' codes between them; nulls are left out."""
-        return F.array_join(F.flatten(F.zip_with(F.col(runs), rare[field], lambda run, word: F.array(run, word))), between)
-
-    found = map_rows(
+                if len(numbers) > REMEMBERED:
+                    numbers.clear()
+                    decoded.clear()
+                for unit in set(own).difference(numbers):
+                    remember(unit, matches(unit))
+                ids = b" ".join([numbers[u] for u in own])
+                sizes.append(ids.count(b" ") + 1 if ids else 0)
+                digests.append([hashlib.sha256(x).hexdigest() for x in (ids, b"".join([decoded[u] for u in own]))])
+            yield [*(batch[k] for k in keep), sizes, *zip(*digests)]
+
+    return map_rows(
         docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("__text")),
-        looked_up,
-        f"{kept}, __rare array<string>, __ids array<string>, __decoded array<string>",
-    )
-    whole = let(
-        coded(vocabulary, F.col("__rare")),
-        lambda rare: F.struct(filled("__ids", rare, "ids", " ").alias("ids"), filled("__decoded", rare, "decoded", "").alias("decoded")),
-    )
-    digests = let(
-        whole,
-        lambda x: F.struct(
-            F.when(x["ids"] == "", 0).otherwise(F.length(x["ids"]) - F.length(F.replace(x["ids"], F.lit(" "), F.lit(""))) + 1).cast("bigint").alias("n_tokens"),
-            F.sha2(x["ids"], 256).alias("ids_sha256"),
-            F.sha2(x["decoded"], 256).alias("decoded_sha256"),
-        ),
+        run,
+        f"{kept}, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
     )
-    return found.select(*keep, F.inline(F.array(digests)))

@@ -321,6 +321,20 @@ def test_encoding(docs, texts):
         assert r.decoded_sha256 == hashlib.sha256(want[r.doc_id].encode()).hexdigest()
 
 
+def test_rare_and_long_words_are_merged_by_rank():
+    import tiktoken
+
+    source = open(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")).read()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(str.split, source.splitlines())}
+    plain = tiktoken.Encoding("plain", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+    vocabulary, rng = bpe.Vocabulary(source), random.Random(3)
+    words = ["".join(rng.choices("etaoinshr ñçдо語", k=rng.randint(1, 40))) for _ in range(3000)]
+    for word in [*words, "a" * 1001, "".join(rng.choices("etaoinshrdlu", k=20_000))]:
+        ids = vocabulary.encode(word)
+        assert ids == plain.encode_ordinary(word)
+        assert vocabulary.decode(ids) == word.encode()
+
+
 def test_shards(docs, texts):
     rows = sharding.shard_documents(docs, 4).collect()
     assert len(rows) == docs.count()
