@@ -23,12 +23,30 @@ from pyspark.sql import functions as F
 
 from martkit.llm.common import map_rows, stored
 
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a worker remembers before it forgets those not met since the last time.
+REMEMBERED_WORDS = 400_000
 #: Pieces packed together. A group leaves at most a bin or two underfull.
 GROUP = 30_000
 
 
+class Recent:
+    """What is ``known`` of the words met lately."""
+
+    def __init__(self) -> None:
+        self.known: dict = {}
+        self.before: dict = {}
+
+    def missing(self, keys: set) -> set:
+        """Those of ``keys`` of which nothing is known. When full, it starts afresh, but
+        takes over what it knew before once that is asked for again."""
+        new = keys.difference(self.known)
+        if self.known and len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known, self.before, new = {}, self.known, keys
+        again = [k for k in new if k in self.before] if self.before else []
+        self.known.update((k, self.before[k]) for k in again)
+        return new.difference(again)
+
+
 class WordIds:
     """Token ids of a text as little-endian bytes, word by word.
 
@@ -47,12 +65,12 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.words, self.parts = Recent(), Recent()
 
     def _encode(self, parts: list[str], runs: bool) -> None:
         """Several parts at once, kept apart by white space. ``runs``: each is one run
         of letters or marks, which ends with its first token that ends a run."""
+        known = self.parts.known
         for at in range(0, len(parts), 512):
             some = parts[at : at + 512]
             ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(some)], add_special_tokens=False)[0].ids, "<u4")
@@ -63,27 +81,31 @@ class WordIds:
                 cuts = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in some]))
             data, before = ids.tobytes(), 0
             for part, cut in zip(some, (4 * cuts).tolist()):
-                self.parts[part] = data[before:cut]
+                known[part] = data[before:cut]
                 before = cut
 
-    def __call__(self, words: list[list[bytes]]) -> list[bytes]:
-        new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, self.parts, new = {}, {"": b""}, set().union(*words)
+    def look_up(self, words: list[list[bytes]]) -> dict[bytes, bytes]:
+        """Ids of all words of these texts, and of others."""
         split = {}
-        for word in new:
+        for word in self.words.missing(set().union(*words)):
             stem = word.rstrip(self.MARKS)
             if stem.isalpha():  # ASCII letters
                 split[word] = (stem.lower().decode(), word[len(stem) :].decode())
                 continue
             plain = self.PLAIN.match(text := word.decode())
             split[word] = plain.groups() if plain else (text, "")
-        wanted = {p for parts in split.values() for p in parts}.difference(self.parts)
+        wanted = self.parts.missing({p for parts in split.values() for p in parts})
+        self.parts.known[""] = b""
+        wanted.discard("")
         runs = set(filter(self.RUN.match, wanted))
         self._encode(list(runs), True)
         self._encode(list(wanted - runs), False)
-        self.known.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in split.items())
-        known = self.known
+        known, ids = self.words.known, self.parts.known
+        known.update((w, ids[a] + ids[b]) for w, (a, b) in split.items())
+        return known
+
+    def __call__(self, words: list[list[bytes]]) -> list[bytes]:
+        known = self.look_up(words)
         return [b"".join([known[w] for w in text]) for text in words]
 
 

@@ -405,6 +405,17 @@ def test_text_scores_learn_from_whole_texts(spark):
     assert len(start) > 3000 and r.score > r.base_score + 5
 
 
+def test_words_in_use_stay_known_when_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    words, tokenized = packing.Recent(), []
+    for k in range(100):
+        for word in words.missing({"the", *(f"rare{i}" for i in range(10 * k, 10 * k + 10))}):
+            words.known[word] = len(tokenized)
+            tokenized.append(word)
+    assert len(tokenized) == len(set(tokenized)) == 1001 and words.known["the"] == tokenized.index("the")
+    assert len(words.known) <= 50 and len(words.before) <= 50
+
+
 def test_ranks_that_merging_cannot_reach_are_refused():
     ranks = {"a": 0, "b": 1, "c": 2, "ab": 3, "abc": 4}
     assert bpe.last_merge(ranks, "abc") == (3, 2)
