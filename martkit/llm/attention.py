@@ -1,59 +1,56 @@
 """A small causal self-attention model over token ids, trained and run in numpy.
 
-A text is cut into blocks of ``STEP`` tokens. The windows of attention overlap:
-each covers a block and the one before it, and scores the tokens of its own
-block only, so every token is scored once and sees ``STEP`` to ``2 * STEP``
-earlier ones.
+Every token attends to all earlier ones of its text. Attention is linear: what a
+block of ``STEP`` tokens leaves to later ones is a sum of products of keys and
+values, so a text costs time in proportion to its length.
 
-The next token's probability is that of its class, given the context, times the
-token's share of the class. The most frequent tokens have classes of their own.
+The context decides how likely each of ``KINDS`` kinds of token comes next. Every
+token has a profile, its share of each kind, so every token's probability depends
+on the context, and the probabilities of all tokens add up to 1.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-STEP, WIDTH, CLASSES, SHARED = 8, 16, 128, 16
-#: Token ids with an embedding of their own; the rest share one.
-EMBEDDED = 4096
-BATCH, RATE = 256, 0.03
-SCORED_BLOCKS = 512
-#: Attention scores are cut off here, far above any that occur, so that no sum overflows.
-LARGEST = np.float32(80)
+STEP, WIDTH, KINDS = 32, 16, 32
+#: Blocks in a passage to learn from, and in a step of learning.
+PASSAGE, BATCH, RATE = 16, 256, 0.03
+SCORED_BLOCKS = 256
+#: Scores of kinds are cut off here, far above any that occur, so that no sum overflows.
+LARGEST = np.float32(60)
+#: Part of a token's probability that no context takes away.
+LEAST = np.float32(0.02)
+#: Occurrences that a token's profile is the average of; later ones replace earlier ones.
+AVERAGED = 500
 
-CAUSAL = np.where(np.arange(2 * STEP)[None, :] - STEP <= np.arange(STEP)[:, None], 0.0, -1e9).astype(np.float32)
+CAUSAL = np.tril(np.ones((STEP, STEP), np.float32))
+ONES = np.ones((KINDS, 1), np.float32)
 
 
-def blocks(inputs: list[np.ndarray], targets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(inputs, targets, whether a block is its text's first, places of the real
+def blocks(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(inputs, targets, each block's first block of its text, places of the real
     tokens) with all texts padded to whole blocks."""
-    sizes = np.array([len(x) for x in inputs])
+    sizes = np.array([len(t) - 1 for t in texts])
     counts = -(-sizes // STEP)
     starts = np.cumsum(counts) - counts
     places = np.arange(sizes.sum()) + np.repeat(starts * STEP - (np.cumsum(sizes) - sizes), sizes)
-    out = []
-    for values in (inputs, targets):
-        padded = np.zeros(counts.sum() * STEP, np.int64)
-        padded[places] = np.concatenate(values)
-        out.append(padded.reshape(-1, STEP))
-    first = np.zeros(counts.sum(), bool)
-    first[starts] = True
-    return out[0], out[1], first, places
-
-
-def summed(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sums of the rows of ``values`` by their places ``at`` in a table of ``size`` rows."""
-    order = np.argsort(at, kind="stable")
+    out = np.zeros((2, counts.sum() * STEP), np.int64)
+    out[0, places] = np.concatenate([t[:-1] for t in texts])
+    out[1, places] = np.concatenate([t[1:] for t in texts])
+    return *out.reshape(2, -1, STEP), np.repeat(starts, counts), places
+
+
+def summed(at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(different numbers in ``at``, how often each occurs, sums of its rows of ``values``)."""
+    order = np.argsort(at)
     ordered = at[order]
     starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    out = np.zeros((size, values.shape[1]), np.float32)
-    out[ordered[starts]] = np.add.reduceat(values[order], starts)
-    return out
+    return ordered[starts], np.diff(starts, append=len(at)), np.add.reduceat(values[order], starts)
 
 
 class Attention:
-    """``counts``: how often each token id occurs in the training texts. ``shares``
-    is the log of each id's share of its class.
+    """``counts``: how often each token id occurs in the training texts.
 
     ``learn`` may run on copies in many places; the mean of their ``vector`` is
     then loaded into all for the next turn."""
@@ -61,34 +58,26 @@ class Attention:
     def __init__(self, counts: np.ndarray, seed: int = 0):
         rng = np.random.default_rng(seed)
         vocabulary = len(counts)
-        order = np.argsort(-counts, kind="stable")
-        own = CLASSES - SHARED
-        self.row = np.full(vocabulary, min(EMBEDDED, vocabulary), np.int64)
-        self.row[order[:EMBEDDED]] = np.arange(min(EMBEDDED, vocabulary))
-        # Rarer tokens share classes, with about as many occurrences in each.
-        rest = np.cumsum(counts[order[own:]] + 0.1)
-        self.kind = np.empty(vocabulary, np.int64)
-        self.kind[order[:own]] = np.arange(min(own, vocabulary))
-        if len(rest):
-            self.kind[order[own:]] = own + np.minimum((rest * SHARED / rest[-1]).astype(np.int64), SHARED - 1)
-        smooth = counts + 0.1
-        self.shares = np.log(smooth / np.bincount(self.kind, smooth, CLASSES)[self.kind]).astype(np.float32)
+        self.frequency = (counts + 0.1) / (counts + 0.1).sum()
         scale = WIDTH**-0.5
-        self.weights = {
-            "embedding": rng.normal(0, 0.3, (min(EMBEDDED, vocabulary) + 1, WIDTH)),
-            "query": rng.normal(0, scale, (WIDTH, WIDTH)),
-            "key": rng.normal(0, scale, (WIDTH, WIDTH)),
-            "value": rng.normal(0, scale, (WIDTH, WIDTH)),
-            "place": np.zeros((STEP, 2 * STEP)),
-            "out": rng.normal(0, scale, (WIDTH, CLASSES)),
-            "bias": np.log(np.bincount(self.kind, smooth, CLASSES) / smooth.sum()),
+        # Kinds begin as random parts of the frequent tokens; rare tokens have an even share of all.
+        profile = np.exp(rng.normal(0, 1, (vocabulary, KINDS)) * (self.frequency > 1e-5)[:, None])
+        weights = {
+            "embedding": rng.normal(0, 0.3, (vocabulary, WIDTH)),
+            "parts": rng.normal(0, scale, (WIDTH, 3 * WIDTH)),
+            "out": rng.normal(0, scale, (WIDTH, KINDS)),
+            "bias": np.zeros(KINDS),
+            "profile": profile / profile.sum(axis=1, keepdims=True),
+            "seen": np.full(vocabulary, 2.0),
         }
-        self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
-        self.tables = self._tables()
+        self.weights = {k: v.astype(np.float32) for k, v in weights.items()}
+        self.step, self.moments = 0, None
+        self._finish()
 
-    def _tables(self) -> list[np.ndarray]:
-        w = self.weights
-        return [w["embedding"]] + [w["embedding"] @ w[k] for k in ("query", "key", "value")]
+    def _finish(self) -> None:
+        """What follows from the weights: the size of each kind; tables for scoring are made when needed."""
+        self.sizes = self.frequency @ self.weights["profile"]
+        self.tables = None
 
     @property
     def vector(self) -> np.ndarray:
@@ -101,73 +90,135 @@ class Attention:
         for k, v in self.weights.items():
             self.weights[k] = vector[at : at + v.size].reshape(v.shape).astype(np.float32)
             at += v.size
-        self.tables = self._tables()
-
-    def _windows(self, rows: np.ndarray, before: np.ndarray, first: np.ndarray, tables: list[np.ndarray]):
-        """Masked attention of a batch of windows."""
-        embedding, query, key, value = tables
-        both = np.concatenate((before, rows), axis=1)
-        q, k, v = (np.take(table, of, axis=0, mode="clip") for table, of in ((query, rows), (key, both), (value, both)))
+        self._finish()
+
+    def _parts(self, embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Queries, keys and values, with a 1 after each value. Queries and keys are
+        positive: x + 1 above zero, exp(x) below."""
+        x = embedded @ self.weights["parts"]
+        both = np.minimum(x[:, : 2 * WIDTH], 0)
+        np.exp(both, out=both)
+        both += np.maximum(x[:, : 2 * WIDTH], 0)
+        v = np.ones((len(x), WIDTH + 1), np.float32)
+        v[:, :WIDTH] = x[:, 2 * WIDTH :]
+        return both[:, :WIDTH], both[:, WIDTH:], v
+
+    def _attend(self, q: np.ndarray, k: np.ndarray, v: np.ndarray, starts: np.ndarray, earlier: np.ndarray | float = 0.0):
+        """Attention of successive blocks. ``starts``: the block that each one's context
+        begins with, -1 if with what ``earlier`` blocks left."""
+        left = np.zeros((len(q) + 2, WIDTH, WIDTH + 1), np.float32)
+        left[1] = earlier
+        np.matmul(k.transpose(0, 2, 1), v, out=left[2:])
+        np.cumsum(left, axis=0, out=left)
+        context = left[1:-1] - left[starts + 1]
         scores = q @ k.transpose(0, 2, 1)
-        scores *= WIDTH**-0.5
-        scores += self.weights["place"] + CAUSAL
-        scores[first, :, :STEP] = -1e9
-        np.minimum(scores, LARGEST, out=scores)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=2, keepdims=True)
-        return scores, q, k, v, (scores @ v + embedding[rows]).reshape(-1, WIDTH)
+        scores *= CAUSAL
+        total = scores @ v
+        total += q @ context
+        return context, scores, total[..., WIDTH:], total[..., :WIDTH] / total[..., WIDTH:], left[-1] - left[starts[-1] + 1]
+
+    def _kinds(self, hidden: np.ndarray) -> np.ndarray:
+        """Probability of each kind of token after each context."""
+        p = hidden.reshape(-1, WIDTH) @ self.weights["out"]
+        p += self.weights["bias"]
+        np.clip(p, -LARGEST, LARGEST, out=p)
+        np.exp(p, out=p)
+        p /= p @ ONES
+        return p
+
+    def _gradients(self, x: np.ndarray, y: np.ndarray, starts: np.ndarray, real: np.ndarray):
+        """(gradients of the mean cross-entropy, those of the embeddings of ``x``,
+        how much each target belongs to each kind)."""
+        w = self.weights
+        e = np.take(w["embedding"], x.ravel(), axis=0)
+        q, k, v = (part.reshape(*x.shape, -1) for part in self._parts(e))
+        context, scores, total, mean, _ = self._attend(q, k, v, starts)
+        hidden = mean.reshape(e.shape) + e
+        p = self._kinds(hidden)
+        belongs = np.take(w["profile"], y.ravel(), axis=0)
+        belongs *= p
+        belongs /= self.sizes.astype(np.float32)
+        belongs /= belongs @ ONES + np.float32(1e-30)
+        p -= belongs
+        p *= (real / max(real.sum(), 1)).astype(np.float32).reshape(-1, 1)
+        grads = {"out": hidden.T @ p, "bias": p.sum(axis=0)}
+        de = p @ w["out"].T
+        dt = np.empty_like(v)
+        np.divide(de.reshape(mean.shape), total, out=dt[..., :WIDTH])
+        dt[..., WIDTH] = -np.einsum("ijk,ijk->ij", dt[..., :WIDTH], mean)
+        ds = dt @ v.transpose(0, 2, 1)
+        ds *= CAUSAL
+        # Each block's sum serves all later blocks of its passage.
+        later = np.cumsum(q.transpose(0, 2, 1) @ dt, axis=0)
+        later = later[np.searchsorted(starts, starts, side="right") - 1] - later
+        d = np.empty((*x.shape, 3 * WIDTH), np.float32)
+        dq, dk, dv = d[..., :WIDTH], d[..., WIDTH : 2 * WIDTH], d[..., 2 * WIDTH :]
+        np.add(ds @ k, dt @ context.transpose(0, 2, 1), out=dq)
+        np.add(ds.transpose(0, 2, 1) @ q, v @ later.transpose(0, 2, 1), out=dk)
+        np.add(scores.transpose(0, 2, 1) @ dt[..., :WIDTH], k @ later[..., :WIDTH], out=dv)
+        dq *= np.minimum(q, 1)
+        dk *= np.minimum(k, 1)
+        d = d.reshape(-1, 3 * WIDTH)
+        grads["parts"] = e.T @ d
+        de += d @ w["parts"].T
+        return grads, de, belongs
 
     def learn(self, texts: list[np.ndarray], rate: float = RATE, passes: int = 1, seed: int = 0) -> None:
-        """Adam on the cross-entropy of the next token's class. Every block of every
-        text is learned from ``passes`` times."""
-        x, y, first, _ = blocks([t[:-1] for t in texts], [t[1:] for t in texts])
-        x, y = self.row[x], self.kind[y]
-        w = self.weights
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
-        order = np.random.default_rng(seed).permuted(np.tile(np.arange(len(x)), (passes, 1)), axis=1).ravel()
-        for step, begin in enumerate(range(0, len(order), BATCH), 1):
-            at = order[begin : begin + BATCH]
-            rows, before, target = x[at], x[np.maximum(at - 1, 0)], y[at].ravel()
-            both = np.concatenate((before, rows), axis=1)
-            a, q, k, v, hidden = self._windows(rows, before, first[at], self._tables())
-            p = hidden @ w["out"]
-            p += w["bias"]
-            p -= p.max(axis=1, keepdims=True)
-            np.exp(p, out=p)
-            p /= p.sum(axis=1, keepdims=True)
-            p[np.arange(len(p)), target] -= 1
-            p /= len(p)
-            dh = (p @ w["out"].T).reshape(len(at), STEP, WIDTH)
-            da = dh @ v.transpose(0, 2, 1)
-            ds = a * (da - (a * da).sum(axis=2, keepdims=True))
-            grads = {"out": hidden.T @ p, "bias": p.sum(axis=0), "place": ds.sum(axis=0)}
-            ds *= WIDTH**-0.5
-            parts = {"query": (rows, ds @ k), "key": (both, ds.transpose(0, 2, 1) @ q), "value": (both, a.transpose(0, 2, 1) @ dh)}
-            for name, (of, d) in parts.items():
-                grads[name] = w["embedding"][of.ravel()].T @ d.reshape(-1, WIDTH)
-            towards = parts["key"][1] @ w["key"].T + parts["value"][1] @ w["value"].T
-            towards[:, STEP:] += dh + parts["query"][1] @ w["query"].T
-            grads["embedding"] = summed(both.ravel(), towards.reshape(-1, WIDTH), len(w["embedding"]))
-            for name, g in grads.items():
-                m, s = moments[name]
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                now = rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-                w[name] -= (now * m / (np.sqrt(s) + 1e-8)).astype(np.float32)
-        self.tables = self._tables()
+        """Every passage of every text is learned from ``passes`` times: weights by Adam
+        on the cross-entropy of the next token, profiles as averages over occurrences."""
+        x, y, first, places = blocks(texts)
+        real = np.zeros(x.size, bool)
+        real[places] = True
+        real = real.reshape(x.shape)
+        w, rng = self.weights, np.random.default_rng(seed)
+        moments = self.moments = self.moments or {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items() if k not in ("profile", "seen")}
+        heads = np.flatnonzero((np.arange(len(x)) - first) % PASSAGE == 0)
+        lengths = np.diff(heads, append=len(x))
+        for _ in range(passes):
+            dealt = rng.permutation(len(heads))
+            begins = np.cumsum(lengths[dealt]) - lengths[dealt]
+            start = np.repeat(begins, lengths[dealt])
+            order = np.arange(len(x)) - start + np.repeat(heads[dealt], lengths[dealt])
+            for a in range(0, len(x), BATCH):
+                self.step += 1
+                at = order[a : a + BATCH]
+                grads, de, belongs = self._gradients(x[at], y[at], np.maximum(start[a : a + BATCH] - a, 0), real[at])
+                some = real[at].ravel()
+                now = np.float32(rate * (1 - 0.99**self.step) ** 0.5 / (1 - 0.9**self.step))
+                rows, _, grads["embedding"] = summed(x[at].ravel()[some], de[some])
+                for name, g in grads.items():
+                    of = rows if name == "embedding" else slice(None)
+                    m, s = (moment[of] for moment in moments[name])
+                    m = m + 0.1 * (g - m)
+                    s = s + 0.01 * (g * g - s)
+                    moments[name][0][of], moments[name][1][of] = m, s
+                    w[name][of] -= now * m / (np.sqrt(s) + np.float32(1e-8))
+                self._average(*summed(y[at].ravel()[some], belongs[some]))
+        self._finish()
+
+    def _average(self, tokens: np.ndarray, n: np.ndarray, belongs: np.ndarray) -> None:
+        """Take new occurrences of ``tokens`` into their profiles."""
+        profile, seen = self.weights["profile"], self.weights["seen"]
+        before, all_seen = profile[tokens], seen[tokens] + n
+        change = (belongs - n[:, None] * before) / all_seen[:, None]
+        profile[tokens] = before + change
+        seen[tokens] = np.minimum(all_seen, AVERAGED)
+        self.sizes += self.frequency[tokens] @ change
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each token but the first of every text, one after another."""
-        x, y, first, places = blocks([t[:-1] for t in texts], [t[1:] for t in texts])
-        rows, kinds = self.row[x], self.kind[y]
+        x, y, first, places = blocks(texts)
         out = np.empty(x.shape, np.float32)
-        ones = np.ones(CLASSES, np.float32)
+        if self.tables is None:
+            embedded, shares = self.weights["embedding"], (self.weights["profile"] / self.sizes).astype(np.float32)
+            self.tables = [np.ascontiguousarray(t) for t in (*self._parts(embedded), embedded, shares)]
+        *tables, shares = self.tables
+        earlier: np.ndarray | float = 0.0
         for a in range(0, len(x), SCORED_BLOCKS):
             part = slice(a, a + SCORED_BLOCKS)
-            before = rows[np.maximum(np.arange(a, min(a + SCORED_BLOCKS, len(x))) - 1, 0)]
-            logits = self._windows(rows[part], before, first[part], self.tables)[-1] @ self.weights["out"]
-            logits += self.weights["bias"]
-            of = logits[np.arange(len(logits)), kinds[part].ravel()]
-            np.exp(logits, out=logits)
-            out[part] = (of - np.log(logits @ ones)).reshape(-1, STEP)
-        return out.ravel()[places] + self.shares[np.concatenate([t[1:] for t in texts])]
+            starts = np.maximum(first[part] - a, -1)
+            q, k, v, e = (np.take(table, x[part], axis=0) for table in tables)
+            *_, mean, earlier = self._attend(q, k, v, starts, earlier)
+            times = np.einsum("ij,ij->i", self._kinds(e + mean), np.take(shares, y[part].ravel(), axis=0))
+            out[part] = np.log(LEAST + (1 - LEAST) * times).reshape(-1, STEP)
+        return out.ravel()[places] + np.log(self.frequency)[np.concatenate([t[1:] for t in texts])]

@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from martkit.llm import bpe, language, packing, pii, quality, queries, rules, scoring, search, sharding, simhash
+from martkit.llm import attention, bpe, language, packing, pii, quality, queries, rules, scoring, search, sharding, simhash
 
 WORD = r"[^\x20\x09-\x0D]+"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -405,6 +405,32 @@ def test_text_scores_learn_from_whole_texts(spark):
     assert len(start) > 3000 and r.score > r.base_score + 5
 
 
+def test_every_token_and_all_earlier_text_count_for_a_score():
+    # Made-up texts: the first token names one of two halves of the vocabulary; all others come from it.
+    rng = np.random.default_rng(5)
+    texts = [np.concatenate(([half], rng.integers(2 + 300 * half, 302 + 300 * half, 400))) for half in [0, 1] * 150]
+    model = attention.Attention(np.bincount(np.concatenate([t[1:] for t in texts]), minlength=602))
+    model.learn(texts[20:], passes=10)
+    # Half of the vocabulary is ruled out at every place of a text, for each of the 600 tokens.
+    gain = model.log_probabilities(texts[:20]).reshape(20, -1) - np.log(model.frequency)[np.array([t[1:] for t in texts[:20]])]
+    assert gain.mean() > 0.6 and (gain[:, 1:] > 0).mean() > 0.99
+    # The probabilities of all tokens add up to 1, and texts scored in parts keep their context.
+    after = model.log_probabilities([np.append(texts[0][:200], k) for k in range(602)]).reshape(602, -1)[:, -1]
+    assert np.exp(after).sum() == pytest.approx(1, abs=1e-3)
+    long = np.concatenate([texts[0], *(t[1:] for t in texts[2:60:2])])
+    whole = model.log_probabilities([texts[1], long, texts[3]])
+    assert whole[400:-400] == pytest.approx(model.log_probabilities([long]), abs=1e-3)
+
+
+def test_weight_of_the_better_model():
+    counts = np.zeros(257)
+    counts[128 + 8] = 100
+    assert scoring.best_weight(counts) > 0.98
+    counts[128 - 8] = 100
+    assert scoring.best_weight(counts) == pytest.approx(0.5, abs=0.01)
+    assert scoring.best_weight(np.zeros(257)) == 0.01
+
+
 def test_words_in_use_stay_known_when_the_memory_is_full(monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
     words, tokenized = packing.Recent(), []
