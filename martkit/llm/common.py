@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +65,20 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+def numbered_words(texts: list[str | None], lower: bool = False) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """(the different words of these texts, the number of each word in that list for one
+    text after another, where each text begins and the last ends). ``lower``: with A-Z in
+    lower case. What costs much per word is then done once for each different one."""
+    column = pa.array([t or "" for t in texts], pa.large_string())
+    split = pc.ascii_split_whitespace(pc.ascii_lower(column) if lower else column)
+    words = split.flatten()
+    # White space at either end of a text leaves an empty string there.
+    real = pc.not_equal(words, "")
+    coded = words.filter(real).dictionary_encode()
+    edges = np.concatenate(([0], np.cumsum(real.to_numpy(zero_copy_only=False))))[split.offsets.to_numpy()]
+    return coded.dictionary.cast(pa.large_binary()).to_pylist(), coded.indices.to_numpy(), edges
+
+
 def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string

@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.attention import RATE, Attention
-from martkit.llm.common import map_rows, most_frequent, ship, stored
+from martkit.llm.common import map_rows, most_frequent, numbered_words, ship, stored
 from martkit.llm.packing import remembered_ids
 
 #: The attention model first learns from a few texts in one task, so that all tasks go on
@@ -79,18 +80,21 @@ def encode(docs: DataFrame, tokenizer: str, frequent: dict[bytes, int], log_all:
         ids_of = remembered_ids(tokenizer)
         end = np.array([ids_of.tokenizer.get_vocab_size()], "<u4").tobytes()
         for batch in batches:
-            texts = [words_of(t) for t in batch["__text"]]
-            known = ids_of.look_up([t[:-1] for t in texts])
-            known[END] = end
+            words, numbers, edges = numbered_words(batch["__text"], lower=True)
+            known = ids_of.look_up(set(words))
+            ids = [*(known[w] for w in words), end]
+            words.append(END)
+            counts = np.array([frequent.get(w, -1) for w in words], np.float64)
+            lengths = np.array([len(x) // 4 for x in ids], "<u4")
             rows = []
-            for words in texts:
-                ids = [known[w] for w in words]
-                n = np.array([frequent.get(w, -1) for w in words], np.float64)
+            for a, b in pairwise(edges.tolist()):
+                at = np.append(numbers[a:b], len(words) - 1)
+                n = counts[at]
                 found = n >= 0
                 base = float((np.log(n[found] + 1) - log_all).sum() / np.log(10))
-                sizes = np.array([len(x) // 4 for x in ids], "<u4")
-                rare = [words[i] for i in np.flatnonzero(~found).tolist()]
-                rows.append((b"".join(ids), sizes.tobytes(), n.astype("<f4").tobytes(), base, int(found.sum()), rare))
+                rare = [words[i] for i in at[~found].tolist()]
+                text = b"".join([ids[i] for i in at.tolist()])
+                rows.append((text, lengths[at].tobytes(), n.astype("<f4").tobytes(), base, int(found.sum()), rare))
             yield [*(batch[k] for k in keep), *zip(*rows)]
 
     kept = "".join(f"`{k}` {types[k]}, " for k in keep)

@@ -258,6 +258,21 @@ def test_contexts_of_one_word_line_starts_and_words_after(spark):
     assert clean == {20: "Name: Bob\nPhone: <phone>", 21: "Phone: <phone>", 22: "<phone> is my number", 23: "Room: 5550196"}
 
 
+def test_token_ids_word_by_word(monkeypatch):
+    """Words of Latin letters skip the tokenizer's normalising, and all get the same ids."""
+    from tokenizers import Tokenizer
+
+    source = open(os.path.join(TOKENIZERS, "word_bpe_49k.json")).read()
+    tokenizer = Tokenizer.from_str(source)
+    tokenizer.encode_special_tokens = True
+    ids_of, normalised = packing.WordIds(source), []
+    encode = ids_of._encode
+    monkeypatch.setattr(ids_of, "_encode", lambda parts, runs, lowered=False: (normalised.extend([] if lowered else parts), encode(parts, runs, lowered)))
+    texts = ["\u00c9COLE \u00c9cole, Stra\u00dfe! one ONE", None, "", " \n a\x0bb ", "e\u0301t\u00e9 \u0130stanbul \u03a3\u03b1\u03c2 don't x1y <|endoftext|>"]
+    assert ids_of(texts) == [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert not {"one", "ONE", "\u00c9COLE", "\u00e9cole"}.intersection(normalised)
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
 
